@@ -24,10 +24,18 @@ from chalkline.functions.documents import jget, parse_document
 KEY = ["tenant_code", "api_year", "name", "record_id"]
 ORDER_COLUMNS = ["pull_timestamp", "filename", "file_row_number"]
 
-# A field spec maps an output column to (JSON path, Spark type).
+# A field spec maps an output column to (JSON path, Spark type); the type
+# ``raw`` keeps a value's JSON text exactly as written (e.g. ``24.0``).
 FieldSpec = Mapping[str, tuple[str, str]]
 
 
+def _field(path: str, type_: str):
+    """A typed field of the parsed document; type ``raw`` keeps the JSON text as written."""
+    if type_ == "raw":
+        return F.get_json_object("v", path)
+    return jget("doc", path, type_)
+
+
 def _documents(raw: DataFrame) -> DataFrame:
     """Envelope rows with the document parsed once; null text is skipped at the scan."""
     return raw.where(F.col("v").isNotNull()).select(
@@ -54,7 +62,7 @@ def latest_versions(
     docs = docs.select(
         "tenant_code", "api_year", "name", *ORDER_COLUMNS, "v",
         jget("doc", "$.id").alias("record_id"),
-        *[jget("doc", path, type_).alias(col) for col, (path, type_) in fields.items()],
+        *[_field(path, type_).alias(col) for col, (path, type_) in fields.items()],
     )
     winner = F.struct(
         F.col("record_id").alias("_rid"),
