@@ -18,7 +18,7 @@ TY = ["tenant_code", "api_year"]
 STUDENT_SCHOOL = [*TY, "student_unique_id", "school_id"]
 
 
-def school_days(calendar_dates: DataFrame, calendar_rules: DataFrame) -> DataFrame:
+def school_days(calendar_dates: DataFrame, calendar_rules) -> DataFrame:
     """One row per calendar and date: whether it is a school day, and its event count.
 
     A date is a school day when any event on any current record of that
@@ -26,11 +26,10 @@ def school_days(calendar_dates: DataFrame, calendar_rules: DataFrame) -> DataFra
     still give a school day when one qualifies.  The rule table is a handful
     of rows; its school-day codes become a literal set tested with ``exists``
     on each record's event list, so no event is exploded or shuffled.
+    ``calendar_rules`` is the rule table or its rows.
     """
-    codes = [
-        f"{r['namespace'] or ''}#{r['calendar_event_descriptor']}"
-        for r in small_rows(calendar_rules.where(F.col("is_school_day")))
-    ]
+    rows = small_rows(calendar_rules) if isinstance(calendar_rules, DataFrame) else calendar_rules
+    codes = [f"{r['namespace'] or ''}#{r['calendar_event_descriptor']}" for r in rows if r["is_school_day"]]
 
     def qualifies(e):
         d = e["calendarEventDescriptor"]

@@ -17,7 +17,7 @@ def _dep(spark: SparkSession, root: str) -> Deployment:
 
 def school_days_of(dep: Deployment) -> DataFrame:
     cal = dep.current("edorg_records", "calendarDates", RS.CALENDAR_DATES)
-    return A.school_days(cal, dep.rule("xwalk_calendar_events.csv"))
+    return A.school_days(cal, dep.rule_rows("xwalk_calendar_events.csv"))
 
 
 def valid_enrollments_of(dep: Deployment) -> DataFrame:

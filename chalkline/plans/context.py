@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chalkline import rules as R
 from chalkline.operators.current import FieldSpec, current_records
-from chalkline.sources.crosswalk import rule_table_from_text, seed_file_text
+from chalkline.sources.crosswalk import rule_rows_from_text, rule_table_from_text, seed_texts
 from chalkline.sources.tables import read_envelope, read_table
 
 # Rule tables a deployment may replace, by file name, with their defaults.
@@ -32,6 +32,7 @@ class Deployment:
         self.root = root
         self.params = params
         self._rules: dict[str, DataFrame] = {}
+        self._seed_text: dict[str, str] | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -56,18 +57,22 @@ class Deployment:
             keep_text=keep_text, count_versions=count_versions,
         )
 
+    def rule_text(self, file_name: str) -> str:
+        """CSV text of a rule table: the deployment's stored file, else the built-in default."""
+        if self._seed_text is None:
+            self._seed_text = seed_texts(self.table("seed_files"))
+        text = self._seed_text.get(file_name, DEFAULT_RULE_TEXT.get(file_name))
+        if text is None:
+            raise KeyError(f"no rule table {file_name}")
+        return text
+
     def rule(self, file_name: str, on_duplicate: str = "error") -> DataFrame:
-        """A rule table: the deployment's stored file, else the built-in default."""
+        """A rule table as a small typed DataFrame (for broadcast joins)."""
         key = f"{file_name}|{on_duplicate}"
         if key not in self._rules:
-            text = seed_file_text(self.table("seed_files"), file_name)
-            if text is None:
-                text = DEFAULT_RULE_TEXT.get(file_name)
-            if text is None:
-                raise KeyError(f"no rule table {file_name}")
-            self._rules[key] = rule_table_from_text(self.spark, text, file_name, on_duplicate)
+            self._rules[key] = rule_table_from_text(self.spark, self.rule_text(file_name), file_name, on_duplicate)
         return self._rules[key]
 
-    def rule_rows(self, file_name: str, on_duplicate: str = "error") -> list:
-        """Rows of a rule table, for rules that name output columns."""
-        return self.rule(file_name, on_duplicate).collect()
+    def rule_rows(self, file_name: str, on_duplicate: str = "error") -> list[dict]:
+        """Typed rows of a rule table, for rules that name output columns or literal sets."""
+        return rule_rows_from_text(self.rule_text(file_name), file_name, on_duplicate)

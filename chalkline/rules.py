@@ -254,16 +254,44 @@ def rule_rows(text: str) -> tuple[list[str], list[list[str | None]]]:
 def rule_frame(spark: SparkSession, text: str) -> DataFrame:
     """Typed DataFrame of a default rule table (a few dozen rows at most)."""
     header, rows = rule_rows(text)
-    df = spark.createDataFrame(rows, ", ".join(f"`{h}` string" for h in header))
-    return df.select(*[_typed(df[h], RULE_COLUMN_TYPES.get(h, "string")).alias(h) for h in header])
+    return local_frame(spark, header, rows)
 
 
-def _typed(c, type_: str):
-    from pyspark.sql import functions as F
+def typed_value(value: str | None, type_: str):
+    """A rule cell in its Python type; booleans accept any letter case."""
+    from decimal import Decimal, InvalidOperation
 
+    if value is None:
+        return None
     if type_ == "boolean":
-        low = F.lower(c)
-        return F.when(low == "true", True).when(low == "false", False)
-    if type_ == "string":
-        return c
-    return c.try_cast(type_)
+        low = value.lower()
+        return True if low == "true" else False if low == "false" else None
+    if type_ == "int":
+        try:
+            return int(value)
+        except ValueError:
+            return None
+    if type_.startswith("decimal"):
+        try:
+            return Decimal(value)
+        except InvalidOperation:
+            return None
+    return value
+
+
+def local_frame(spark: SparkSession, header: list[str], rows: list[list[str | None]]) -> DataFrame:
+    """A small typed table built from literals, planned entirely in the JVM.
+
+    Used for rule tables only; the literals fold into a local relation, so
+    broadcasting it costs nothing and no Python worker is involved.
+    """
+    from pyspark.sql import functions as F
+
+    types = [RULE_COLUMN_TYPES.get(h, "string") for h in header]
+    struct_type = "struct<" + ",".join(f"`{h}`:{t}" for h, t in zip(header, types)) + ">"
+    items = [
+        F.struct(*[F.lit(typed_value(v, t)).cast(t).alias(h) for h, t, v in zip(header, types, r)])
+        for r in rows
+    ]
+    arr = F.array(*items).cast(f"array<{struct_type}>") if items else F.array().cast(f"array<{struct_type}>")
+    return spark.range(1).select(F.inline(arr))

@@ -16,10 +16,11 @@ import io
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.rules import RULE_COLUMN_TYPES, RULE_KEY_WIDTH, _typed
+from chalkline.rules import RULE_COLUMN_TYPES, RULE_KEY_WIDTH, local_frame, typed_value
 
 # A rule table is configuration, not data; anything larger is a mistake.
 MAX_RULE_ROWS = 100_000
+MAX_SEED_LINES = 1_000_000
 
 
 class DuplicateRuleKey(ValueError):
@@ -72,8 +73,35 @@ def rule_table_from_text(
             continue
         seen.add(k)
         kept.append(r)
-    df = spark.createDataFrame(kept, ", ".join(f"`{h}` string" for h in header) or "empty string")
-    return df.select(*[_typed(df[h], RULE_COLUMN_TYPES.get(h, "string")).alias(h) for h in header])
+    return local_frame(spark, header, kept)
+
+
+def rule_rows_from_text(text: str, file_name: str = "", on_duplicate: str = "error") -> list[dict]:
+    """Typed rows of one rule file as Python dicts, with the same checks as the table."""
+    header, rows = parse_rule_text(text, file_name)
+    width = key_width(file_name)
+    seen: set = set()
+    out = []
+    for r in rows:
+        k = tuple(r[:width])
+        if k in seen:
+            if on_duplicate == "error":
+                raise DuplicateRuleKey(f"{file_name}: key {k} appears more than once")
+            continue
+        seen.add(k)
+        out.append({h: typed_value(v, RULE_COLUMN_TYPES.get(h, "string")) for h, v in zip(header, r)})
+    return out
+
+
+def seed_texts(seed_files: DataFrame) -> dict[str, str]:
+    """Text of every stored rule file, in one bounded collect."""
+    rows = seed_files.select("file_name", "line_no", "line").limit(MAX_SEED_LINES + 1).collect()
+    if len(rows) > MAX_SEED_LINES:
+        raise ValueError(f"rule files hold more than {MAX_SEED_LINES} lines; rule tables are configuration")
+    files: dict[str, list] = {}
+    for r in rows:
+        files.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    return {f: "\n".join(line for _, line in sorted(lines)) + "\n" for f, lines in files.items()}
 
 
 def seed_file_text(seed_files: DataFrame, file_name: str) -> str | None:
