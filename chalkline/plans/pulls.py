@@ -1,0 +1,91 @@
+"""Pull jobs: full pages, changes since a mark, tombstones and code lists.
+
+Endpoints and their page sizes come from the endpoint settings, tenant-years
+and change-version marks from the run log.  The pulled rows are written
+first; the new marks are appended only after that write succeeds.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.operators import runlog as RL
+from chalkline.operators.rules import small_rows
+from chalkline.plans.context import Deployment
+from chalkline.session import new_work_dir
+from chalkline.sources import api
+from chalkline.sources.tables import RECORD_TABLES
+
+TY = ["tenant_code", "api_year"]
+
+
+def _settings(dep: Deployment, kind: str, deletes: bool = False) -> dict[str, int | None]:
+    rows = small_rows(dep.table("endpoint_settings"))
+    out: dict[str, int | None] = {}
+    for r in rows:
+        if r["kind"] == kind and r["enabled"] is True and (not deletes or r["fetch_deletes"] is True):
+            out[r["name"]] = r["page_size"]
+    return out
+
+
+def _counts(dep: Deployment, tables, names) -> DataFrame:
+    """Rows per table, tenant-year and endpoint, for tenant-years the run log knows."""
+    parts = [dep.table(t).where(F.col("name").isin(list(names))).groupBy(*TY, "name").agg(
+        F.count("*").alias("rows")).withColumn("table", F.lit(t)) for t in tables]
+    counts = reduce(DataFrame.unionByName, parts)
+    known = dep.table("run_log").select(*TY).distinct()
+    return counts.join(F.broadcast(known), TY, "left_semi")
+
+
+def _marks(dep: Deployment, mode: str, since: str | None) -> dict:
+    log = dep.table("run_log")
+    if since is not None:
+        log = log.where(F.col("finished_at") < F.lit(since).cast("timestamp_ntz"))
+    m = RL.change_version_marks(log).where(F.col("mode") == mode)
+    return {(r["tenant_code"], r["api_year"], r["name"]): r["mark"] for r in small_rows(m)}
+
+
+def pull_and_land(spark: SparkSession, dep: Deployment, plans: list[dict], out: str, mode: str) -> DataFrame:
+    """Fetch planned pages, write them, and only then append the advanced marks."""
+    pulled = api.read_pages(spark, dep.root, plans)
+    pulled.write.mode("errorifexists").partitionBy(*TY).parquet(f"{out}/pulled")
+    stored = spark.read.parquet(f"{out}/pulled")
+    marks = stored.where(F.col("change_version").isNotNull()).groupBy(*TY, "name").agg(
+        F.max("change_version").alias("mark")).withColumn("mode", F.lit(mode))
+    marks.write.mode("append").parquet(f"{out}/marks")
+    return stored
+
+
+def pull_resource_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page of every enabled resource endpoint for each tenant-year."""
+    dep = Deployment(spark, root)
+    sizes = _settings(dep, "resource")
+    plans = api.plan_pages(_counts(dep, RECORD_TABLES, sizes), sizes)
+    return pull_and_land(spark, dep, plans, new_work_dir(spark, "pull"), "resources")
+
+
+def pull_changes_since_mark(spark: SparkSession, root: str, since: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Records changed after the marks that loads finished before ``since`` had reached."""
+    dep = Deployment(spark, root)
+    sizes = _settings(dep, "resource")
+    plans = api.plan_pages(_counts(dep, RECORD_TABLES, sizes), sizes, _marks(dep, "resources", since))
+    return pull_and_land(spark, dep, plans, new_work_dir(spark, "pull-changes"), "resources")
+
+
+def pull_deletes(spark: SparkSession, root: str, since: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Tombstones after the delete marks, for endpoints that offer deletes."""
+    dep = Deployment(spark, root)
+    sizes = _settings(dep, "resource", deletes=True)
+    plans = api.plan_pages(_counts(dep, ["delete_records"], sizes), sizes, _marks(dep, "deletes", since))
+    return pull_and_land(spark, dep, plans, new_work_dir(spark, "pull-deletes"), "deletes")
+
+
+def pull_descriptors(spark: SparkSession, root: str) -> DataFrame:
+    """All code lists in full for each tenant-year, into one table tagged by code list."""
+    dep = Deployment(spark, root)
+    sizes = _settings(dep, "descriptor")
+    plans = api.plan_pages(_counts(dep, ["descriptor_records"], sizes), sizes)
+    return pull_and_land(spark, dep, plans, new_work_dir(spark, "pull-descriptors"), "descriptors")

@@ -1,0 +1,185 @@
+"""Pulling records from a school-data API as a partitioned Spark source.
+
+The source is a Python ``DataSource``: the driver plans one input partition
+per tenant, school year, endpoint and page range, and executors fetch the
+pages.  Fetching goes through a transport.  The ``file`` transport serves
+pages from stored envelope tables (the form in which earlier pulls landed) and
+is what the tests use; ``http`` requests ``<base>/<tenant>/<year>/<name>``
+with ``offset``/``limit`` (and change-version bounds) and expects a JSON list,
+which is the usual shape of such APIs but is not verified against a live one.
+
+Change versions: the file transport gives each stored row the change version
+of the load that landed it, read from the run log (the load of the same
+tenant, year and resource whose run covers the row's pull time).
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+PULLED_SCHEMA = (
+    "tenant_code string, api_year int, name string, page int, change_version bigint, "
+    "filename string, file_row_number bigint, v string"
+)
+
+
+@dataclass
+class PagePlan:
+    tenant_code: str
+    api_year: int
+    name: str
+    table: str
+    page: int
+    pages: int
+    page_size: int
+    min_version: int | None
+    max_version: int | None
+
+
+@dataclass
+class PageGroup(InputPartition):
+    """Page runs of one stored table and tenant-year, fetched by one task."""
+
+    runs: list
+
+
+class SchoolApiSource(DataSource):
+    """``spark.read.format("school_api")`` with options ``transport``, ``base`` and ``plan``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "school_api"
+
+    def schema(self) -> str:
+        return PULLED_SCHEMA
+
+    def reader(self, schema) -> "SchoolApiReader":
+        return SchoolApiReader(self.options)
+
+
+class SchoolApiReader(DataSourceReader):
+    def __init__(self, options):
+        self.transport = options.get("transport", "file")
+        self.base = options["base"]
+        self.plan = json.loads(options["plan"])
+
+    def partitions(self):
+        groups: dict[tuple, list] = {}
+        for p in self.plan:
+            groups.setdefault((p["table"], p["tenant_code"], p["api_year"]), []).append(p)
+        return [PageGroup(runs=runs) for _, runs in sorted(groups.items())]
+
+    def read(self, partition: PageGroup):
+        runs = [PagePlan(**p) for p in partition.runs]
+        if self.transport == "file":
+            yield from _file_pages(self.base, runs)
+        elif self.transport == "http":
+            for p in runs:
+                yield from _http_page(self.base, p)
+        else:
+            raise ValueError(f"unknown transport {self.transport}")
+
+
+def _file_pages(base: str, runs: list[PagePlan]):
+    """Pages of stored rows of one table and tenant-year, in change-version order per resource."""
+    import pyarrow.compute as pc
+    import pyarrow.dataset as ds
+
+    first = runs[0]
+    names = sorted({p.name for p in runs})
+    flt = ((pc.field("tenant_code") == first.tenant_code) & (pc.field("api_year") == first.api_year)
+           & pc.field("name").isin(names))
+    rows = ds.dataset(f"{base}/{first.table}.parquet").to_table(
+        columns=["name", "filename", "file_row_number", "pull_timestamp", "v"], filter=flt).to_pylist()
+    by_name: dict[str, list] = {}
+    for r in rows:
+        by_name.setdefault(r["name"], []).append(r)
+    for p in runs:
+        loads = _loads(base, p)
+        versioned = []
+        for r in by_name.get(p.name, []):
+            cv = _version_of(r["pull_timestamp"], loads)
+            if p.min_version is not None and (cv is None or cv <= p.min_version):
+                continue
+            if p.max_version is not None and (cv is None or cv > p.max_version):
+                continue
+            versioned.append((cv if cv is not None else -1, r["filename"], r["file_row_number"], r["v"]))
+        versioned.sort()
+        for page in range(p.page, p.page + p.pages):
+            start = page * p.page_size
+            for cv, fn, rn, v in versioned[start:start + p.page_size]:
+                yield (p.tenant_code, p.api_year, p.name, page, None if cv < 0 else cv, fn, rn, v)
+
+
+def _loads(base: str, p: PagePlan):
+    import pyarrow.compute as pc
+    import pyarrow.dataset as ds
+
+    flt = ((pc.field("tenant_code") == p.tenant_code) & (pc.field("api_year") == p.api_year)
+           & (pc.field("name") == p.name) & (pc.field("stage") == "load") & (pc.field("status") == "success"))
+    t = ds.dataset(f"{base}/run_log.parquet").to_table(columns=["started_at", "finished_at", "change_version"], filter=flt)
+    return sorted((r["started_at"], r["finished_at"], r["change_version"]) for r in t.to_pylist())
+
+
+def _version_of(ts, loads):
+    """Change version of the load whose run covers ``ts`` (else the latest load started before it)."""
+    best = None
+    for started, finished, cv in loads:
+        if started is not None and started <= ts and (finished is None or ts <= finished):
+            return cv
+        if started is not None and started <= ts:
+            best = cv
+    return best
+
+
+def _http_page(base: str, p: PagePlan):
+    import urllib.parse
+    import urllib.request
+
+    for page in range(p.page, p.page + p.pages):
+        q = {"offset": page * p.page_size, "limit": p.page_size}
+        if p.min_version is not None:
+            q["minChangeVersion"] = p.min_version + 1
+        if p.max_version is not None:
+            q["maxChangeVersion"] = p.max_version
+        url = f"{base}/{p.tenant_code}/{p.api_year}/{p.name}?{urllib.parse.urlencode(q)}"
+        with urllib.request.urlopen(url, timeout=300) as resp:
+            docs = json.load(resp)
+        for i, d in enumerate(docs):
+            yield (p.tenant_code, p.api_year, p.name, page, d.get("_changeVersion"), url, i + 1, json.dumps(d))
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(SchoolApiSource)
+
+
+def plan_pages(counts: DataFrame, page_sizes: dict[str, int], marks: dict | None = None,
+               default_page_size: int = 500, pages_per_partition: int = 20) -> list[dict]:
+    """Page partitions from row counts per tenant, year and endpoint.
+
+    ``counts`` (``table, tenant_code, api_year, name, rows``) holds one row per
+    tenant-year-endpoint, bounded by the API's endpoint list times
+    tenant-years, so it is brought to the driver to plan.  Each partition
+    fetches a run of consecutive pages.
+    """
+    plans = []
+    for r in counts.collect():
+        size = page_sizes.get(r["name"]) or default_page_size
+        lo = (marks or {}).get((r["tenant_code"], r["api_year"], r["name"]))
+        n_pages = max(1, -(-int(r["rows"]) // size))
+        for first in range(0, n_pages, pages_per_partition):
+            plans.append(dict(tenant_code=r["tenant_code"], api_year=int(r["api_year"]), name=r["name"],
+                              table=r["table"], page=first, pages=min(pages_per_partition, n_pages - first),
+                              page_size=size, min_version=lo, max_version=None))
+    return plans
+
+
+def read_pages(spark: SparkSession, base: str, plans: list[dict], transport: str = "file") -> DataFrame:
+    register(spark)
+    return (spark.read.format("school_api").option("transport", transport).option("base", base)
+            .option("plan", json.dumps(plans)).load())
