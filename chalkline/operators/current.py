@@ -139,3 +139,14 @@ def last_per(df: DataFrame, by: list[str], order: list[str]) -> DataFrame:
     rest = [c for c in df.columns if c not in by]
     w = F.max_by(F.struct(*rest), F.struct(*order)).alias("_w")
     return df.groupBy(*by).agg(w).select(*by, *[F.col(f"_w.`{c}`").alias(c) for c in rest])
+
+
+def staged_fields(staged: DataFrame, fields: FieldSpec | None = None, *, keep_text: bool = False) -> DataFrame:
+    """Typed fields of stored current records (key, order columns and ``v``)."""
+    fields = dict(fields or {})
+    docs = staged.select(*KEY, *ORDER_COLUMNS, "v", parse_document("v").alias("doc"))
+    return docs.select(
+        *KEY, *ORDER_COLUMNS,
+        *[_field(path, type_).alias(col) for col, (path, type_) in fields.items()],
+        *(["v"] if keep_text else []),
+    )

@@ -39,9 +39,9 @@ def rates_of(dep: Deployment) -> DataFrame:
     return A.attendance_rates(daily_attendance_of(dep))
 
 
-def school_days(spark: SparkSession, root: str) -> DataFrame:
+def school_days(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Whether each calendar date is a school day, from its calendar events."""
-    return school_days_of(_dep(spark, root))
+    return school_days_of(dep or Deployment(spark, root))
 
 
 def classify_attendance_events(spark: SparkSession, root: str) -> DataFrame:
@@ -68,25 +68,25 @@ def valid_enrollments(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def daily_attendance(spark: SparkSession, root: str) -> DataFrame:
+def daily_attendance(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """One row per student, school and enrolled school day, present unless an event says otherwise."""
-    return daily_attendance_of(_dep(spark, root))
+    return daily_attendance_of(dep or Deployment(spark, root))
 
 
-def attendance_rates(spark: SparkSession, root: str) -> DataFrame:
+def attendance_rates(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Days enrolled, absent, excused, unexcused, attended and the attendance rate."""
-    return rates_of(_dep(spark, root))
+    return rates_of(dep or Deployment(spark, root))
 
 
-def chronic_absence(spark: SparkSession, root: str) -> DataFrame:
+def chronic_absence(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Chronically absent students: rate at or below 90 with at least 20 enrolled days."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     return A.chronic_absence(rates_of(dep), dep.params)
 
 
-def absence_bands(spark: SparkSession, root: str) -> DataFrame:
+def absence_bands(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Absence level, label and colour of each student-school-year."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     banded = A.band_metric(rates_of(dep), dep.rule("absentee_categories.csv"), "attendance_rate")
     return banded.select(
         "tenant_code", "api_year", "student_unique_id", "school_id", "attendance_rate",
@@ -94,9 +94,9 @@ def absence_bands(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def chronic_absence_bands(spark: SparkSession, root: str) -> DataFrame:
+def chronic_absence_bands(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Students per absence band and chronically absent students, per tenant and year."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     rates = A.chronic_absence(rates_of(dep), dep.params)
     banded = A.band_metric(rates, dep.rule("absentee_categories.csv"), "attendance_rate")
     return banded.groupBy("tenant_code", "api_year", "level_numeric").agg(
@@ -105,15 +105,15 @@ def chronic_absence_bands(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cumulative_attendance(spark: SparkSession, root: str) -> DataFrame:
+def cumulative_attendance(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Attendance rate and chronic flag as of each enrolled school day."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     return A.cumulative_attendance(daily_attendance_of(dep), dep.params)
 
 
-def school_attendance_summary(spark: SparkSession, root: str) -> DataFrame:
+def school_attendance_summary(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Per school and year: students, eligible and chronic counts, mean rate, days enrolled."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     c = A.chronic_absence(rates_of(dep), dep.params)
     g = c.groupBy("tenant_code", "api_year", "school_id").agg(
         F.count("*").alias("students"),
@@ -129,9 +129,9 @@ def school_attendance_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def section_attendance(spark: SparkSession, root: str) -> DataFrame:
+def section_attendance(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Classified section attendance with whether the student was in the section that day."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     ev = dep.current("attendance_records", "studentSectionAttendanceEvents", RS.SECTION_ATTENDANCE_EVENTS)
     ev = A.classify_events(ev, dep.rule("xwalk_attendance_events.csv")).select(
         "tenant_code", "api_year", "record_id", "student_unique_id", "school_id",

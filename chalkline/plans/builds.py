@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.keys import surrogate_key
 from chalkline.operators import runlog as RL
 from chalkline.plans import attendance, edorg, outcomes, staging, students
-from chalkline.plans.context import Deployment
+from chalkline.plans.context import Deployment, stage_current
 from chalkline.session import new_work_dir
 from chalkline.sinks import warehouse as W
 
@@ -29,14 +29,14 @@ def _summary(spark: SparkSession, root: str, version: str, models) -> DataFrame:
     return out
 
 
-def materialize_models(spark: SparkSession, root: str) -> DataFrame:
+def materialize_models(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Store models as tables, then rebuild only the tenant-years loaded since their last build.
 
     A full refresh writes the first version; the incremental run replaces the
     changed tenant-years (clearing those whose rows are all gone) and carries
     the others over.  Returns rows per model and tenant-year of the final version.
     """
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     out = new_work_dir(spark, "models")
     models = {
         "daily_attendance": attendance.daily_attendance_of(dep),
@@ -62,23 +62,23 @@ def _summary_many(spark: SparkSession, out: str, models) -> DataFrame:
     return res
 
 
-def publish_warehouse_swap(spark: SparkSession, root: str) -> DataFrame:
+def publish_warehouse_swap(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Build the attendance, grade and student models aside, then switch readers to them at once."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     out = new_work_dir(spark, "warehouse")
     models = {
         "attendance_rates": attendance.rates_of(dep),
         "unweighted_gpa": outcomes.O.unweighted_gpa(outcomes.final_grades_of(dep)),
-        "stage_students": students.stage_students(spark, root),
+        "stage_students": students.stage_students(spark, root, dep),
     }
     version = W.publish_swap(spark, models, out)
     return _summary(spark, out, version, models)
 
 
-def warehouse_models(spark: SparkSession, root: str) -> dict[str, dict[str, DataFrame]]:
+def warehouse_models(spark: SparkSession, root: str, dep: Deployment | None = None) -> dict[str, dict[str, DataFrame]]:
     """Every staging, rule and warehouse model, by layer."""
-    dep = Deployment(spark, root)
-    student_dim = students.dim_student(spark, root)
+    dep = dep or Deployment(spark, root)
+    student_dim = students.dim_student(spark, root, dep)
     student_dim = student_dim.withColumn("k_student", surrogate_key("tenant_code", "api_year", "student_unique_id"))
     return {
         "build": {
@@ -91,21 +91,21 @@ def warehouse_models(spark: SparkSession, root: str) -> dict[str, dict[str, Data
         },
         "wh": {
             "dim_student": student_dim,
-            "dim_school": edorg.dim_school(spark, root),
-            "dim_calendar_date": edorg.dim_calendar_date(spark, root),
-            "dim_section": edorg.dim_section(spark, root),
-            "dim_class_period": edorg.dim_class_period(spark, root),
-            "dim_program": edorg.dim_program(spark, root),
+            "dim_school": edorg.dim_school(spark, root, dep),
+            "dim_calendar_date": edorg.dim_calendar_date(spark, root, dep),
+            "dim_section": edorg.dim_section(spark, root, dep),
+            "dim_class_period": edorg.dim_class_period(spark, root, dep),
+            "dim_program": edorg.dim_program(spark, root, dep),
             "fact_enrollment": students.fact_enrollment_of(dep),
-            "fact_staff_assignment": edorg.fact_staff_assignment(spark, root),
-            "fact_student_contact": students.fact_student_contact(spark, root),
-            "fact_section_attendance": attendance.section_attendance(spark, root),
-            "fact_academic_history": outcomes.academic_history(spark, root),
+            "fact_staff_assignment": edorg.fact_staff_assignment(spark, root, dep),
+            "fact_student_contact": students.fact_student_contact(spark, root, dep),
+            "fact_section_attendance": attendance.section_attendance(spark, root, dep),
+            "fact_academic_history": outcomes.academic_history(spark, root, dep),
             "attendance_rates": attendance.rates_of(dep),
             "chronic_absence": attendance.A.chronic_absence(attendance.rates_of(dep), dep.params),
             "unweighted_gpa": outcomes.O.unweighted_gpa(outcomes.final_grades_of(dep)),
             "discipline_summary": outcomes.O.discipline_summary(outcomes.classified_actions_of(dep)),
-            "network_membership": edorg.network_membership(spark, root),
+            "network_membership": edorg.network_membership(spark, root, dep),
         },
     }
 
@@ -117,8 +117,10 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     during the write).  Returns the audit rows of this build.
     """
     out = new_work_dir(spark, "build")
+    staged = stage_current(Deployment(spark, root), f"{out}/build/current_records")
+    dep = Deployment(spark, root, staged=staged)
     audits = []
-    for layer, models in warehouse_models(spark, root).items():
+    for layer, models in warehouse_models(spark, root, dep).items():
         for name, df in models.items():
             audits.append(W.write_with_audit(df, f"{out}/{layer}/{name}", f"{out}/_audit", f"{layer}.{name}"))
     return spark.read.parquet(f"{out}/_audit")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chalkline import rules as R
-from chalkline.operators.current import FieldSpec, current_records
+from chalkline.operators.current import FieldSpec, current_records, drop_deleted, latest_versions, staged_fields, tombstones
 from chalkline.sources.crosswalk import rule_rows_from_text, rule_table_from_text, seed_texts
-from chalkline.sources.tables import read_envelope, read_table
+from chalkline.sources.tables import read_table
 
 # Rule tables a deployment may replace, by file name, with their defaults.
 DEFAULT_RULE_TEXT = {
@@ -27,18 +28,34 @@ DEFAULT_RULE_TEXT = {
 class Deployment:
     """The stored tables under ``root`` plus the rules that apply to them."""
 
-    def __init__(self, spark: SparkSession, root: str, params: R.RuleParams = R.DEFAULT_PARAMS):
+    def __init__(self, spark: SparkSession, root: str, params: R.RuleParams = R.DEFAULT_PARAMS,
+                 staged: str | None = None):
+        """``staged`` names a folder written by :func:`stage_current` whose current
+        records replace the resolution of raw pulls in every model."""
         self.spark = spark
         self.root = root
         self.params = params
+        self.staged = staged
+        self._tables: dict[str, DataFrame] = {}
+        self._tombstones: DataFrame | None = None
         self._rules: dict[str, DataFrame] = {}
         self._seed_text: dict[str, str] | None = None
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        """A stored table, read once per deployment (the same plan node is reused)."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
 
     def envelope(self, name: str, names: Iterable[str] | None = None) -> DataFrame:
-        return read_envelope(self.spark, self.root, name, names)
+        df = self.table(name)
+        return df if names is None else df.where(F.col("name").isin(list(names)))
+
+    def tombstones(self) -> DataFrame:
+        """Latest tombstone per record key, shared by every model of the deployment."""
+        if self._tombstones is None:
+            self._tombstones = tombstones(self.table("delete_records"))
+        return self._tombstones
 
     def current(
         self,
@@ -51,11 +68,12 @@ class Deployment:
     ) -> DataFrame:
         """Current records of some resources of one envelope table."""
         names = [names] if isinstance(names, str) else list(names)
+        if self.staged and not count_versions:
+            rows = self.spark.read.parquet(self.staged).where(F.col("name").isin(names))
+            return staged_fields(rows, fields, keep_text=keep_text)
         raw = self.envelope(table, names)
-        return current_records(
-            raw, self.table("delete_records"), fields, names=names,
-            keep_text=keep_text, count_versions=count_versions,
-        )
+        latest = latest_versions(raw, fields, keep_text=keep_text, count_versions=count_versions)
+        return drop_deleted(latest, self.tombstones())
 
     def rule_text(self, file_name: str) -> str:
         """CSV text of a rule table: the deployment's stored file, else the built-in default."""
@@ -76,3 +94,20 @@ class Deployment:
     def rule_rows(self, file_name: str, on_duplicate: str = "error") -> list[dict]:
         """Typed rows of a rule table, for rules that name output columns or literal sets."""
         return rule_rows_from_text(self.rule_text(file_name), file_name, on_duplicate)
+
+
+def stage_current(dep: Deployment, out_dir: str, tables=("edorg_records", "student_records",
+                                                        "attendance_records", "outcome_records")) -> str:
+    """Resolve current records of every resource once and store them by resource name.
+
+    One aggregation per build instead of one per model: every later model of
+    a :class:`Deployment` built with ``staged=out_dir`` reads the stored
+    current records of the resources it needs (partition pruning on the
+    name) and only extracts its fields.
+    """
+    from functools import reduce
+
+    raw = reduce(DataFrame.unionByName, [dep.table(t) for t in tables])
+    cur = current_records(raw, dep.table("delete_records"), keep_text=True)
+    cur.write.mode("errorifexists").partitionBy("name").parquet(out_dir)
+    return out_dir

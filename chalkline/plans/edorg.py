@@ -22,9 +22,9 @@ def _dep(spark, root) -> Deployment:
     return Deployment(spark, root)
 
 
-def dim_school(spark: SparkSession, root: str) -> DataFrame:
+def dim_school(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """One row per school and year with its district, state agency and identifiers."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     schools = dep.current("edorg_records", "schools", {
         "school_id": ("$.schoolId", "bigint"),
         "school_name": ("$.nameOfInstitution", "string"),
@@ -65,9 +65,9 @@ def _spans(dep: Deployment, name: str, label_path: str, is_descriptor: bool) ->
     return s.withColumn("label", code_of("label")) if is_descriptor else s
 
 
-def dim_calendar_date(spark: SparkSession, root: str) -> DataFrame:
+def dim_calendar_date(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Calendar dates with school-day flag, running school-day number, session and grading period."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     days = school_days_of(dep)
     sessions = _spans(dep, "sessions", "$.sessionName", False)
     periods = _spans(dep, "gradingPeriods", "$.gradingPeriodDescriptor", True)
@@ -76,9 +76,9 @@ def dim_calendar_date(spark: SparkSession, root: str) -> DataFrame:
                     "session_name", "grading_period")
 
 
-def dim_section(spark: SparkSession, root: str) -> DataFrame:
+def dim_section(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Sections with course, session, room and teacher count."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     sec = dep.current("edorg_records", "sections", {
         "section_identifier": ("$.sectionIdentifier", "string"),
         "local_course_code": ("$.courseOfferingReference.localCourseCode", "string"),
@@ -120,9 +120,9 @@ def dim_section(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def dim_class_period(spark: SparkSession, root: str) -> DataFrame:
+def dim_class_period(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Meeting times of each class period with the bell schedules that include it."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     periods = dep.current("edorg_records", "classPeriods", {
         "school_id": ("$.schoolReference.schoolId", "bigint"),
         "class_period_name": ("$.classPeriodName", "string"),
@@ -138,9 +138,9 @@ def dim_class_period(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*TY, "school_id", "class_period_name", "start_time", "end_time", "minutes", "bell_schedules")
 
 
-def dim_program(spark: SparkSession, root: str) -> DataFrame:
+def dim_program(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Programs, graduation plans and learning standards as one reference dimension."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     r = dep.current("edorg_records", ["programs", "graduationPlans", "learningStandards"], {
         "ed_org_id": ("$.educationOrganizationReference.educationOrganizationId", "bigint"),
         "program_name": ("$.programName", "string"),
@@ -177,18 +177,18 @@ def courses_of(dep: Deployment) -> DataFrame:
     return last_per(c, [*TY, "ed_org_id", "course_code"], ORDER)
 
 
-def course_identifiers_wide(spark: SparkSession, root: str) -> DataFrame:
+def course_identifiers_wide(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """One column per course identification system named in the course id-types rule table."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     return S.pivot_identifiers(
         courses_of(dep), [*TY, "ed_org_id", "course_code"], "identification_codes",
         "courseIdentificationSystemDescriptor", dep.rule_rows("xwalk_id_types_course.csv"),
     )
 
 
-def course_level_flags(spark: SparkSession, root: str) -> DataFrame:
+def course_level_flags(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """One boolean column per course level characteristic named in the course levels rule table."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     c = courses_of(dep)
     codes = F.transform(F.coalesce("levels", F.array()), lambda e: code_of(e["courseLevelCharacteristicDescriptor"]))
     cols = [
@@ -198,9 +198,9 @@ def course_level_flags(spark: SparkSession, root: str) -> DataFrame:
     return c.select(*TY, "ed_org_id", "course_code", *cols)
 
 
-def staff_identifiers_wide(spark: SparkSession, root: str) -> DataFrame:
+def staff_identifiers_wide(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """One column per staff identification system named in the staff id-types rule table."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     s = dep.current("edorg_records", "staffs", {
         "staff_unique_id": ("$.staffUniqueId", "string"),
         "identification_codes": (
@@ -215,9 +215,9 @@ def staff_identifiers_wide(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def fact_staff_assignment(spark: SparkSession, root: str) -> DataFrame:
+def fact_staff_assignment(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Staff by employer, assignment organization, school and section."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     names = [
         "staffEducationOrganizationEmploymentAssociations", "staffEducationOrganizationAssignmentAssociations",
         "staffSchoolAssociations", "staffSectionAssociations",
@@ -236,9 +236,9 @@ def fact_staff_assignment(spark: SparkSession, root: str) -> DataFrame:
     return E.staff_assignments(r)
 
 
-def network_membership(spark: SparkSession, root: str) -> DataFrame:
+def network_membership(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Organizations attached to their networks, typed by the network's purpose."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     a = dep.current("edorg_records", "educationOrganizationNetworkAssociations", {
         "member_id": ("$.memberEducationOrganizationReference.educationOrganizationId", "bigint"),
         "network_id": ("$.educationOrganizationNetworkReference.educationOrganizationNetworkId", "bigint"),

@@ -86,9 +86,9 @@ def ingest(dep: Deployment, out_dir: str) -> dict[str, DataFrame]:
             "quarantine": RW.read_partitioned(dep.spark, f"{out_dir}/_quarantine", 1)}
 
 
-def ingest_landed_records(spark: SparkSession, root: str) -> DataFrame:
+def ingest_landed_records(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Rows loaded per tenant, year and target table after ingesting the landed envelope tables."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     out = new_work_dir(spark, "ingest")
     raw = ingest(dep, out)["raw"].where(F.col("tenant_code").isNotNull())
     return raw.groupBy("tenant_code", "api_year", "table_name").agg(

@@ -46,9 +46,9 @@ def grade_distribution(spark: SparkSession, root: str) -> DataFrame:
     return O.grade_distribution(final_grades_of(_dep(spark, root)))
 
 
-def gpa_by_subgroup(spark: SparkSession, root: str) -> DataFrame:
+def gpa_by_subgroup(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Mean GPA and share of students with a D or F, for all students and each subgroup."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     gpa = O.unweighted_gpa(final_grades_of(dep))
     j = gpa.join(subgroups_of(dep), STUDENT)
     g = j.groupBy("tenant_code", "api_year", "subgroup_category", "subgroup_value").agg(
@@ -58,9 +58,9 @@ def gpa_by_subgroup(spark: SparkSession, root: str) -> DataFrame:
     return g.withColumn("dorf_rate", F.lit(100.0) * F.col("dorf_students") / F.col("students"))
 
 
-def academic_history(spark: SparkSession, root: str) -> DataFrame:
+def academic_history(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Credits attempted and earned, course count, failures and GPA per student and term."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     t = dep.current("outcome_records", "courseTranscripts", RS.COURSE_TRANSCRIPTS)
     return O.academic_history(t, dep.rule("xwalk_letter_grades.csv"))
 
@@ -70,9 +70,9 @@ def classified_actions_of(dep: Deployment) -> DataFrame:
     return O.classify_discipline_actions(a, dep.rule("xwalk_discipline_actions.csv"), dep.params)
 
 
-def classify_discipline_actions(spark: SparkSession, root: str) -> DataFrame:
+def classify_discipline_actions(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Severity and suspension, expulsion and minor flags of each discipline action."""
-    return classified_actions_of(_dep(spark, root))
+    return classified_actions_of(dep or Deployment(spark, root))
 
 
 def discipline_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -89,21 +89,21 @@ def behaviors_of(dep: Deployment) -> DataFrame:
     return dep.current("outcome_records", "studentDisciplineIncidentBehaviorAssociations", RS.INCIDENT_BEHAVIORS)
 
 
-def most_severe_behavior(spark: SparkSession, root: str) -> DataFrame:
+def most_severe_behavior(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """The gravest behaviour per student and incident, ranked by the behaviours rule table."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     return O.most_severe_behavior(behaviors_of(dep), dep.rule("xwalk_discipline_behaviors.csv"))
 
 
-def classify_participants(spark: SparkSession, root: str) -> DataFrame:
+def classify_participants(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Offenders separated from victims, witnesses and reporters among incident participants."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     return O.classify_participants(behaviors_of(dep), dep.params)
 
 
-def suspension_rate_by_subgroup(spark: SparkSession, root: str) -> DataFrame:
+def suspension_rate_by_subgroup(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Share of students with an out-of-school or in-school suspension, per subgroup."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     s = O.discipline_summary(classified_actions_of(dep)).select(*STUDENT, "oss_actions", "iss_actions")
     j = subgroups_of(dep).join(s, STUDENT, "left")
     oss = F.coalesce(F.col("oss_actions"), F.lit(0)) > 0
@@ -124,20 +124,20 @@ def sittings_of(dep: Deployment) -> DataFrame:
     return dep.current("outcome_records", "studentAssessments", RS.STUDENT_ASSESSMENTS)
 
 
-def normalize_assessment_scores(spark: SparkSession, root: str) -> DataFrame:
+def normalize_assessment_scores(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Vendor score names renamed per assessment and widened to one column per normalized score."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     return O.normalize_scores(sittings_of(dep), dep.rule_rows("xwalk_assessment_scores.csv"))
 
 
-def normalize_objective_scores(spark: SparkSession, root: str) -> DataFrame:
+def normalize_objective_scores(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Objective scores of each sitting, renamed and widened."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     s = dep.current("outcome_records", "studentAssessments", RS.OBJECTIVE_ASSESSMENTS)
     return O.normalize_objective_scores(s, dep.rule_rows("xwalk_objective_assessment_scores.csv"))
 
 
-def assessment_subjects(spark: SparkSession, root: str) -> DataFrame:
+def assessment_subjects(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Academic subject of each assessment sitting from a score's name and value."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     return O.assessment_subjects(sittings_of(dep), dep.rule("xwalk_student_assessment_subject.csv"))

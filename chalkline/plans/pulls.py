@@ -59,9 +59,9 @@ def pull_and_land(spark: SparkSession, dep: Deployment, plans: list[dict], out:
     return stored
 
 
-def pull_resource_pages(spark: SparkSession, root: str) -> DataFrame:
+def pull_resource_pages(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Every page of every enabled resource endpoint for each tenant-year."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     sizes = _settings(dep, "resource")
     plans = api.plan_pages(_counts(dep, RECORD_TABLES, sizes), sizes)
     return pull_and_land(spark, dep, plans, new_work_dir(spark, "pull"), "resources")
@@ -83,9 +83,9 @@ def pull_deletes(spark: SparkSession, root: str, since: str = "2024-07-01 00:00:
     return pull_and_land(spark, dep, plans, new_work_dir(spark, "pull-deletes"), "deletes")
 
 
-def pull_descriptors(spark: SparkSession, root: str) -> DataFrame:
+def pull_descriptors(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """All code lists in full for each tenant-year, into one table tagged by code list."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     sizes = _settings(dep, "descriptor")
     plans = api.plan_pages(_counts(dep, ["descriptor_records"], sizes), sizes)
     return pull_and_land(spark, dep, plans, new_work_dir(spark, "pull-descriptors"), "descriptors")

@@ -26,13 +26,13 @@ def _unmapped_descriptors(values: DataFrame, rules: DataFrame, code_col: str, na
     return out.select(F.lit(rule).alias("rule"), *TY, "value", "occurrences")
 
 
-def unmapped_codes_report(spark: SparkSession, root: str) -> DataFrame:
+def unmapped_codes_report(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Attendance, calendar, discipline and letter-grade values that no rule maps.
 
     Values are counted first (a map-side combined aggregate), so only distinct
     values per tenant-year meet the small rule tables.
     """
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     ns = dep.params.ed_fi_namespace
     att = dep.current("attendance_records", ["studentSchoolAttendanceEvents", "studentSectionAttendanceEvents"],
                       {"value": ("$.attendanceEventCategoryDescriptor", "string")})

@@ -24,9 +24,9 @@ def _frames(dep: Deployment, tables) -> dict[str, DataFrame]:
     return {t: dep.table(t) for t in tables}
 
 
-def apply_deletes(spark: SparkSession, root: str) -> DataFrame:
+def apply_deletes(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Records that tombstones remove: latest version not newer than a tombstone."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     raw = L.union_tables(_frames(dep, ("attendance_records", "student_records", "outcome_records")))
     latest = latest_versions(raw)
     t = tombstones(dep.table("delete_records"))
@@ -36,18 +36,18 @@ def apply_deletes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def latest_records(spark: SparkSession, root: str) -> DataFrame:
+def latest_records(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Newest pulled version of each attendance record and whether its content ever changed."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     return latest_versions(dep.table("attendance_records"), count_versions=True).select(
         "tenant_code", "api_year", "name", "record_id", "filename", "file_row_number",
         "pull_timestamp", F.col("versions").cast("bigint").alias("versions"), "changed",
     )
 
 
-def stage_current_records(spark: SparkSession, root: str) -> DataFrame:
+def stage_current_records(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Current state of every record of every resource, with its number of landed versions."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     raw = L.union_tables(_frames(dep, RECORD_TABLES))
     latest = latest_versions(raw, count_versions=True)
     cur = drop_deleted(latest, tombstones(dep.table("delete_records")))
@@ -57,32 +57,32 @@ def stage_current_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def route_records(spark: SparkSession, root: str) -> DataFrame:
+def route_records(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Target table of each resource or code list in the landed data."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     tables = ("edorg_records", "student_records", "attendance_records", "outcome_records", "descriptor_records")
     raw = L.union_tables({t: dep.table(t).select("name") for t in tables})
     return L.route_records(raw)
 
 
-def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_bad_payloads(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Landed rows whose document is missing or not valid JSON, for repair and reload."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     raw = L.union_tables(_frames(dep, ENVELOPE_TABLES), tag="source_table")
     return L.quarantine(raw)
 
 
-def check_landing_paths(spark: SparkSession, root: str) -> DataFrame:
+def check_landing_paths(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Whether tenant, year and pull time in each landed file's path agree with its rows."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     cols = ["filename", "file_row_number", "tenant_code", "api_year", "pull_timestamp"]
     raw = L.union_tables({t: dep.table(t).select(*cols) for t in GROWING_TABLES})
     return L.check_landing_paths(raw)
 
 
-def resource_coverage(spark: SparkSession, root: str) -> DataFrame:
+def resource_coverage(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Rows per tenant-year for each required resource, with zeros for missing ones."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     cols = ["tenant_code", "api_year", "name"]
     raw = L.union_tables({t: dep.table(t).select(*cols) for t in RECORD_TABLES})
     counts = raw.groupBy(*cols).agg(F.count("*").alias("rows"))
@@ -100,9 +100,9 @@ def _resource_domains(dep: Deployment) -> DataFrame:
     return s.where((F.col("kind") == "resource") & (F.col("namespace") == "ed-fi")).select("name", "domain")
 
 
-def domain_volume(spark: SparkSession, root: str) -> DataFrame:
+def domain_volume(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Record counts by domain and resource, with domain subtotals and a grand total."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     raw = L.union_tables({t: dep.table(t).select("name") for t in RECORD_TABLES})
     counts = raw.groupBy("name").agg(F.count("*").alias("rows"))
     # Settings list each endpoint once per namespace: one row per endpoint, bounded by the API.
@@ -113,9 +113,9 @@ def domain_volume(spark: SparkSession, root: str) -> DataFrame:
     return r.select("domain", "name", level.cast("int").alias("level"), F.col("rows").cast("bigint").alias("rows"))
 
 
-def profile_payloads(spark: SparkSession, root: str) -> DataFrame:
+def profile_payloads(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Top-level fields and JSON types seen per resource and data model version."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     cols = ["name", "data_model_version", "v"]
     raw = L.union_tables({t: dep.table(t).select(*cols) for t in RECORD_TABLES})
     return L.profile_payloads(raw)
@@ -136,9 +136,9 @@ def audit_build_results(spark: SparkSession, root: str) -> DataFrame:
     return RL.audit_build_results(Deployment(spark, root).table("run_log"))
 
 
-def expire_old_runs(spark: SparkSession, root: str) -> DataFrame:
+def expire_old_runs(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Run-log rows inside the retention window (the dry-run view of the cleanup)."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     return RL.kept_runs(dep.table("run_log"), dep.params.retention_as_of, dep.params.retention_days)
 
 
@@ -159,9 +159,9 @@ def scope_to_tenants(spark: SparkSession, root: str, principal: str = "researche
     )
 
 
-def gate_domains(spark: SparkSession, root: str) -> DataFrame:
+def gate_domains(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Current record counts of resources whose domain and program are enabled."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     p = dep.params
     disabled = [
         r["name"] for r in small_rows(_resource_domains(dep).where(F.col("domain").isin(list(p.disabled_domains))))
@@ -178,9 +178,9 @@ def load_crosswalks(spark: SparkSession, root: str) -> DataFrame:
     return crosswalk_report(Deployment(spark, root).table("seed_files"))
 
 
-def resolve_descriptors(spark: SparkSession, root: str) -> DataFrame:
+def resolve_descriptors(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Attendance event codes with the description of their code-list entry."""
-    dep = Deployment(spark, root)
+    dep = dep or Deployment(spark, root)
     ev = dep.current("attendance_records", "studentSchoolAttendanceEvents", RS.SCHOOL_ATTENDANCE_EVENTS)
     counts = ev.groupBy("tenant_code", "api_year", F.col("descriptor")).agg(F.count("*").alias("events"))
     ns, code = split_descriptor("descriptor")

@@ -43,9 +43,9 @@ def subgroups_of(dep: Deployment) -> DataFrame:
     return S.subgroups(seoa_of(dep), school_assoc_of(dep), dep.params)
 
 
-def stage_students(spark: SparkSession, root: str) -> DataFrame:
+def stage_students(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Typed student columns, with the deployment's extension field for home language."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     fields = dict(RS.STUDENTS)
     for col, path in dep.params.extensions.items():
         fields[col] = (path, "string")
@@ -54,20 +54,20 @@ def stage_students(spark: SparkSession, root: str) -> DataFrame:
                     *dep.params.extensions.keys())
 
 
-def race_ethnicity(spark: SparkSession, root: str) -> DataFrame:
+def race_ethnicity(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Each student's race list and Hispanic/Latino flag reduced to one label."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     return S.race_ethnicity(seoa_of(dep), dep.params)
 
 
-def student_subgroups(spark: SparkSession, root: str) -> DataFrame:
+def student_subgroups(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """One row per student, demographic category and value, including all students."""
-    return subgroups_of(_dep(spark, root))
+    return subgroups_of(dep or Deployment(spark, root))
 
 
-def label_subgroups(spark: SparkSession, root: str) -> DataFrame:
+def label_subgroups(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Subgroups with their display names and student counts."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     g = subgroups_of(dep).groupBy("tenant_code", "api_year", "subgroup_category", "subgroup_value").agg(
         F.count("*").alias("students")
     )
@@ -82,9 +82,9 @@ def characteristic_flags_of(dep: Deployment) -> DataFrame:
     return S.characteristic_flags(seoa_of(dep), dep.rule_rows("xwalk_student_characteristics.csv"))
 
 
-def student_characteristic_flags(spark: SparkSession, root: str) -> DataFrame:
+def student_characteristic_flags(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """One boolean column per characteristic named in the characteristics rule table."""
-    return characteristic_flags_of(_dep(spark, root))
+    return characteristic_flags_of(dep or Deployment(spark, root))
 
 
 def identifiers_of(dep: Deployment) -> DataFrame:
@@ -94,25 +94,25 @@ def identifiers_of(dep: Deployment) -> DataFrame:
     )
 
 
-def student_identifiers_wide(spark: SparkSession, root: str) -> DataFrame:
+def student_identifiers_wide(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """One column per student identification system named in the id-types rule table."""
-    return identifiers_of(_dep(spark, root))
+    return identifiers_of(dep or Deployment(spark, root))
 
 
-def student_identification_codes(spark: SparkSession, root: str) -> DataFrame:
+def student_identification_codes(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """One row per identification code on each current organization association."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     a = dep.current("student_records", "studentEducationOrganizationAssociations", RS.STUDENT_EDORG_ASSOCIATIONS)
     return S.identification_codes(a)
 
 
-def student_indicators_wide(spark: SparkSession, root: str) -> DataFrame:
+def student_indicators_wide(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Name/value student indicators as renamed, typed columns.
 
     A repeated indicator name in the rule table keeps its first row; the
     rejection itself is reported by the crosswalk report.
     """
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     return S.indicators_wide(seoa_of(dep), dep.rule_rows("xwalk_student_indicators.csv", on_duplicate="first"))
 
 
@@ -121,9 +121,9 @@ def grade_levels_of(dep: Deployment) -> DataFrame:
     return F.broadcast(g.select("grade_level", "grade_level_integer"))
 
 
-def grade_level_ordinals(spark: SparkSession, root: str) -> DataFrame:
+def grade_level_ordinals(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Grade level labels of enrollments with their ordinal and enrollment count."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     s = school_assoc_of(dep).select("tenant_code", "api_year", code_of("grade_descriptor").alias("grade_level"))
     counts = s.groupBy("tenant_code", "api_year", "grade_level").agg(F.count("*").alias("enrollments"))
     return counts.join(grade_levels_of(dep), "grade_level", "left").select(
@@ -131,9 +131,9 @@ def grade_level_ordinals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def special_ed_status(spark: SparkSession, root: str) -> DataFrame:
+def special_ed_status(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Students in special education, active as of the date and within the school year."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     p = dep.current("student_records", "studentSpecialEducationProgramAssociations", RS.PROGRAM_ASSOCIATIONS)
     return S.special_ed_status(p, _d(dep.params.as_of), dep.params)
 
@@ -153,9 +153,9 @@ def union_programs(spark: SparkSession, root: str) -> DataFrame:
                     "program_name", "begin_date", "end_date")
 
 
-def program_flags(spark: SparkSession, root: str) -> DataFrame:
+def program_flags(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Active, annual and ever-enrolled flags per program named by the programs rule table."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     return S.program_flags(programs_of(dep), dep.rule("xwalk_student_programs.csv"), _d(dep.params.as_of))
 
 
@@ -185,14 +185,14 @@ def contact_points_of(dep: Deployment) -> DataFrame:
     )
 
 
-def contact_points_wide(spark: SparkSession, root: str) -> DataFrame:
+def contact_points_wide(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """One column per normalized email and phone type for each guardian."""
-    return contact_points_of(_dep(spark, root))
+    return contact_points_of(dep or Deployment(spark, root))
 
 
-def fact_student_contact(spark: SparkSession, root: str) -> DataFrame:
+def fact_student_contact(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """A student's guardians with relation, priority and normalized contact points."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     link = {
         "student_unique_id": ("$.studentReference.studentUniqueId", "string"),
         "relation_descriptor": ("$.relationDescriptor", "string"),
@@ -241,9 +241,9 @@ def fact_enrollment_of(dep: Deployment) -> DataFrame:
     return both.withColumn("is_active", F.coalesce(active, F.lit(False)))
 
 
-def fact_enrollment(spark: SparkSession, root: str) -> DataFrame:
+def fact_enrollment(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Valid school and section enrollments with an active-as-of-date flag."""
-    return fact_enrollment_of(_dep(spark, root))
+    return fact_enrollment_of(dep or Deployment(spark, root))
 
 
 def enrollment_counts_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -254,9 +254,9 @@ def enrollment_counts_as_of(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def chronic_absence_by_subgroup(spark: SparkSession, root: str) -> DataFrame:
+def chronic_absence_by_subgroup(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Chronic absence counts and rate for all students and each demographic subgroup."""
-    dep = _dep(spark, root)
+    dep = dep or Deployment(spark, root)
     c = A.chronic_absence(rates_of(dep), dep.params).where("is_eligible")
     per_student = c.groupBy(*STUDENT).agg(F.bool_or("is_chronic").alias("chronic"))
     j = per_student.join(subgroups_of(dep), STUDENT)
@@ -266,10 +266,10 @@ def chronic_absence_by_subgroup(spark: SparkSession, root: str) -> DataFrame:
     return g.withColumn("chronic_rate", F.lit(100.0) * F.col("chronic") / F.col("students"))
 
 
-def dim_student(spark: SparkSession, root: str) -> DataFrame:
+def dim_student(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """One row per student and school year with names, demographics, identifiers, flags and grade."""
-    dep = _dep(spark, root)
-    base = stage_students(spark, root).select(*STUDENT, "first_name", "last_surname", "birth_date")
+    dep = dep or Deployment(spark, root)
+    base = stage_students(spark, root, dep).select(*STUDENT, "first_name", "last_surname", "birth_date")
     re = S.race_ethnicity(seoa_of(dep), dep.params).select(*STUDENT, "race_ethnicity")
     flags = characteristic_flags_of(dep)
     flag_cols = [c for c in ("is_econ_disadv", "is_homeless")]

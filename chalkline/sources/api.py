@@ -155,6 +155,12 @@ def _http_page(base: str, p: PagePlan):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the source; its code travels with the task, so executors need no install."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(SchoolApiSource)
 
 
