@@ -94,8 +94,13 @@ def enrolled_school_days(enrollments: DataFrame, days: DataFrame) -> DataFrame:
     students still spreads over as many tasks as it has days.  Reversed spans
     add nothing; overlapping enrollments count a day once.
     """
+    rows = enrolled_school_day_rows(enrollments, days)
+    return rows.dropDuplicates([*TY, "school_id", "date", "student_unique_id"])
+
+
+def enrolled_school_day_rows(enrollments: DataFrame, days: DataFrame) -> DataFrame:
+    """As :func:`enrolled_school_days` but overlaps may repeat a day (deduplicated downstream)."""
     school_day = days.where("is_school_day").select(*TY, "school_id", "date").distinct()
-    # One row per tenant-year: bounded by the number of tenants times years.
     bounds = F.broadcast(
         school_day.groupBy(*TY).agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
     )
@@ -104,40 +109,41 @@ def enrolled_school_days(enrollments: DataFrame, days: DataFrame) -> DataFrame:
         F.greatest("entry_date", "first_day").alias("start"),
         F.least(F.coalesce("exit_date", "last_day"), F.col("last_day")).alias("end"),
     ).where(F.col("start") <= F.col("end"))
-    dates = spans.select(
-        *TY, "student_unique_id", "school_id",
-        F.explode(F.sequence("start", "end")).alias("date"),
-    )
-    return dates.join(school_day, [*TY, "school_id", "date"]).dropDuplicates(
-        [*TY, "school_id", "date", "student_unique_id"]
-    )
-
-
-def day_events(classified: DataFrame) -> DataFrame:
-    """The deciding event of each student, school and day: highest weight, then smallest code."""
-    pick = F.min_by(
-        F.struct("code", "is_absent", "excusal_status"),
-        F.struct((-F.col("is_absent")).alias("w"), F.col("code")),
-    )
-    return classified.groupBy(*STUDENT_SCHOOL, F.col("event_date").alias("date")).agg(pick.alias("_e")).select(
-        *STUDENT_SCHOOL, "date",
-        F.col("_e.code").alias("ev_code"),
-        F.col("_e.is_absent").alias("ev_absent"),
-        F.col("_e.excusal_status").alias("ev_excusal"),
-    )
+    dates = spans.select(*TY, "student_unique_id", "school_id", F.explode(F.sequence("start", "end")).alias("date"))
+    return dates.join(school_day, [*TY, "school_id", "date"])
 
 
 def daily_attendance(
     enrolled_days: DataFrame, classified_events: DataFrame, params: RuleParams = DEFAULT_PARAMS
 ) -> DataFrame:
-    """Enrolled school days with the day's event, or the present label when none."""
-    ev = day_events(classified_events)
-    d = enrolled_days.join(ev, [*STUDENT_SCHOOL, "date"], "left")
-    return d.select(
+    """Enrolled school days with the day's event, or the present label when none.
+
+    Days and events are stacked and grouped once per student, school and
+    date: the group keeps the day if it is an enrolled school day, and picks
+    the event of highest weight (ties: smallest code).  The stack is hash
+    partitioned by tenant, year, student and school, so this grouping, the
+    per-student rates and the running window that follow need no further
+    shuffle; no key holds more than one school year of days.
+    """
+    days = enrolled_days.select(
+        *STUDENT_SCHOOL, "date", F.lit(True).alias("_day"),
+        F.lit(None).cast("struct<code:string,is_absent:decimal(9,4),excusal_status:string>").alias("_ev"),
+        F.lit(None).cast("struct<w:decimal(10,4),code:string>").alias("_ord"),
+    )
+    ev = classified_events.select(
+        *STUDENT_SCHOOL, F.col("event_date").alias("date"), F.lit(False).alias("_day"),
+        F.struct("code", F.col("is_absent").cast("decimal(9,4)").alias("is_absent"), "excusal_status").alias("_ev"),
+        F.struct((-F.col("is_absent")).cast("decimal(10,4)").alias("w"), F.col("code")).alias("_ord"),
+    )
+    stacked = days.unionByName(ev).repartition(*STUDENT_SCHOOL)
+    g = stacked.groupBy(*STUDENT_SCHOOL, "date").agg(
+        F.bool_or("_day").alias("_day"), F.min_by("_ev", "_ord").alias("_ev")
+    ).where("_day")
+    return g.select(
         *STUDENT_SCHOOL, "date",
-        F.coalesce("ev_code", F.lit(params.in_attendance_code)).alias("code"),
-        F.coalesce("ev_absent", F.lit(0).cast("decimal(9,4)")).cast("decimal(9,4)").alias("is_absent"),
-        F.col("ev_excusal").alias("excusal_status"),
+        F.coalesce("_ev.code", F.lit(params.in_attendance_code)).alias("code"),
+        F.coalesce("_ev.is_absent", F.lit(0).cast("decimal(9,4)")).alias("is_absent"),
+        F.col("_ev.excusal_status").alias("excusal_status"),
     )
 
 

@@ -31,7 +31,7 @@ def classified_events_of(dep: Deployment) -> DataFrame:
 
 
 def daily_attendance_of(dep: Deployment) -> DataFrame:
-    days = A.enrolled_school_days(valid_enrollments_of(dep), school_days_of(dep))
+    days = A.enrolled_school_day_rows(valid_enrollments_of(dep), school_days_of(dep))
     return A.daily_attendance(days, classified_events_of(dep), dep.params)
 
 
