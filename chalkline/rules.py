@@ -279,19 +279,28 @@ def typed_value(value: str | None, type_: str):
     return value
 
 
+def _sql_literal(value, type_: str) -> str:
+    if value is None:
+        return f"CAST(NULL AS {type_})"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if type_ == "string":
+        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"CAST('{value}' AS {type_})"
+
+
 def local_frame(spark: SparkSession, header: list[str], rows: list[list[str | None]]) -> DataFrame:
     """A small typed table built from literals, planned entirely in the JVM.
 
-    Used for rule tables only; the literals fold into a local relation, so
-    broadcasting it costs nothing and no Python worker is involved.
+    Used for rule tables only: one ``VALUES`` list becomes a local relation,
+    so broadcasting it costs nothing and no Python worker is involved.
     """
-    from pyspark.sql import functions as F
-
     types = [RULE_COLUMN_TYPES.get(h, "string") for h in header]
-    struct_type = "struct<" + ",".join(f"`{h}`:{t}" for h, t in zip(header, types)) + ">"
-    items = [
-        F.struct(*[F.lit(typed_value(v, t)).cast(t).alias(h) for h, t, v in zip(header, types, r)])
-        for r in rows
-    ]
-    arr = F.array(*items).cast(f"array<{struct_type}>") if items else F.array().cast(f"array<{struct_type}>")
-    return spark.range(1).select(F.inline(arr))
+    cols = ", ".join(f"`{h}`" for h in header)
+    if not rows:
+        fields = ", ".join(f"CAST(NULL AS {t}) AS `{h}`" for h, t in zip(header, types))
+        return spark.sql(f"SELECT {fields} WHERE FALSE")
+    values = ", ".join(
+        "(" + ", ".join(_sql_literal(typed_value(v, t), t) for t, v in zip(types, r)) + ")" for r in rows
+    )
+    return spark.sql(f"SELECT * FROM VALUES {values} AS t({cols})")
