@@ -225,3 +225,21 @@ def section_attendance(events: DataFrame, section_associations: DataFrame) -> Da
     other = [c for c in events.columns if c not in keys]
     # Grouping on the join keys (plus the event's own columns) reuses the join's partitioning.
     return joined.groupBy(*keys, *other).agg(F.bool_or("_hit").alias("in_section"))
+
+
+def monthly_attendance(daily: DataFrame) -> DataFrame:
+    """Enrolled days, days absent and attendance rate per school and calendar month.
+
+    Grouped on the school and month, pre-aggregated map-side, so a school with a
+    large share of all students is combined in every task before the shuffle.
+    """
+    month = F.trunc("date", "month")
+    g = daily.groupBy(*TY, "school_id", month.alias("month")).agg(
+        F.count("*").alias("days_enrolled"),
+        F.count_distinct("student_unique_id").alias("students"),
+        F.sum("is_absent").cast("decimal(18,4)").alias("days_absent"),
+    )
+    return g.withColumn(
+        "attendance_rate",
+        F.lit(100.0) * (F.col("days_enrolled") - F.col("days_absent")).cast("double") / F.col("days_enrolled"),
+    )

@@ -143,3 +143,8 @@ def section_attendance(spark: SparkSession, root: str, dep: Deployment | None =
         "tenant_code", "api_year", "record_id", "student_unique_id", "school_id", "section_identifier",
         "event_date", "code", "is_absent", "excusal_status", "in_section",
     )
+
+
+def monthly_attendance(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
+    """Attendance rate per school and calendar month, for trend dashboards."""
+    return A.monthly_attendance(daily_attendance_of(dep or Deployment(spark, root)))

@@ -130,3 +130,18 @@ def test_cumulative_matches_final_rate(spark):
     final = A.chronic_absence(A.attendance_rates(daily)).first()
     assert last.days_to_date == final.days_enrolled and abs(last.rate_to_date - final.attendance_rate) < 1e-9
     assert last.is_chronic_to_date == final.is_chronic
+
+
+def test_monthly_attendance_matches_daily_rows(spark):
+    days = school_day_rows(spark, 40, start=date(2023, 9, 20))
+    enr = enrollments(spark, [("s1", 1, date(2023, 9, 20), None), ("s2", 1, date(2023, 10, 5), None)])
+    evs = events(spark, [("s1", 1, date(2023, 9, 21), ED + "Unexcused Absence"),
+                         ("s2", 1, date(2023, 10, 6), ED + "Excused Absence")])
+    daily = A.daily_attendance(A.enrolled_school_days(enr, days), evs)
+    want = {}
+    for r in daily.collect():
+        k = r.date.replace(day=1)
+        n, a, st = want.get(k, (0, 0.0, set()))
+        want[k] = (n + 1, a + float(r.is_absent), st | {r.student_unique_id})
+    got = {r.month: (r.days_enrolled, float(r.days_absent), r.students) for r in A.monthly_attendance(daily).collect()}
+    assert got == {k: (n, a, len(st)) for k, (n, a, st) in want.items()}
