@@ -99,23 +99,29 @@ def classify_discipline_actions(actions: DataFrame, action_rules: DataFrame, par
 
 
 def discipline_summary(classified: DataFrame) -> DataFrame:
-    """Distinct incidents and actions of each kind per student and year, and the gravest action."""
-    def distinct_if(flag):
-        return F.count_distinct(F.when(F.col(flag), F.col("action_id")))
+    """Distinct incidents and actions of each kind per student and year, and the gravest action.
 
-    counts = classified.groupBy(*STUDENT).agg(
-        F.count_distinct("incident_id").alias("incidents"),
-        F.count_distinct("action_id").alias("actions"),
-        distinct_if("is_oss").alias("oss_actions"),
-        distinct_if("is_iss").alias("iss_actions"),
-        distinct_if("is_exp").alias("exp_actions"),
-        distinct_if("is_minor").alias("minor_actions"),
+    Actions are first reduced to one row per action id (its flags or-ed), so
+    the per-student counts are plain conditional counts; only the incident
+    count needs a distinct aggregate.
+    """
+    per_action = classified.groupBy(*STUDENT, "action_id").agg(
+        *[F.bool_or(F.coalesce(c, F.lit(False))).alias(c) for c in ("is_oss", "is_iss", "is_exp", "is_minor")],
     )
-    mapped = classified.where(F.col("severity_order").isNotNull())
-    worst = mapped.groupBy(*STUDENT).agg(
-        F.min_by("action", F.struct((-F.col("severity_order")).alias("s"), F.col("action"))).alias("most_severe")
+    counts = per_action.groupBy(*STUDENT).agg(
+        F.count(F.col("action_id")).alias("actions"),
+        *[F.count_if(F.col(c) & F.col("action_id").isNotNull()).alias(f"{c[3:]}_actions")
+          for c in ("is_oss", "is_iss", "is_exp", "is_minor")],
+    )
+    per_student = classified.groupBy(*STUDENT).agg(
+        F.count_distinct("incident_id").alias("incidents"),
+        F.min_by(F.when(F.col("severity_order").isNotNull(), F.col("action")),
+                 F.when(F.col("severity_order").isNotNull(),
+                        F.struct((-F.col("severity_order")).alias("s"), F.col("action")))).alias("most_severe"),
     )
-    return counts.join(worst, STUDENT, "left")
+    out = per_student.join(counts, STUDENT)
+    return out.select(*STUDENT, "incidents", "actions", "oss_actions", "iss_actions", "exp_actions",
+                      "minor_actions", "most_severe")
 
 
 def most_severe_action(classified: DataFrame) -> DataFrame:

@@ -108,11 +108,13 @@ def suspension_rate_by_subgroup(spark: SparkSession, root: str, dep: Deployment
     j = subgroups_of(dep).join(s, STUDENT, "left")
     oss = F.coalesce(F.col("oss_actions"), F.lit(0)) > 0
     iss = F.coalesce(F.col("iss_actions"), F.lit(0)) > 0
+    # One subgroup row per student and category, one summary row per student:
+    # plain counts are distinct counts here.
     g = j.groupBy("tenant_code", "api_year", "subgroup_category", "subgroup_value").agg(
-        F.count_distinct("student_unique_id").alias("students"),
-        F.count_distinct(F.when(oss, F.col("student_unique_id"))).alias("oss_students"),
-        F.count_distinct(F.when(iss, F.col("student_unique_id"))).alias("iss_students"),
-        F.count_distinct(F.when(oss | iss, F.col("student_unique_id"))).alias("_susp"),
+        F.count("*").alias("students"),
+        F.count_if(oss).alias("oss_students"),
+        F.count_if(iss).alias("iss_students"),
+        F.count_if(oss | iss).alias("_susp"),
     )
     return g.select(
         "tenant_code", "api_year", "subgroup_category", "subgroup_value", "students", "oss_students",
