@@ -8,33 +8,38 @@ from pyspark.sql import functions as F
 
 from chalkline.operators import attendance as A
 from chalkline.operators import resources as RS
-from chalkline.plans.context import Deployment
+from chalkline.plans.context import Deployment, per_deployment
 
 
 def _dep(spark: SparkSession, root: str) -> Deployment:
     return Deployment(spark, root)
 
 
+@per_deployment
 def school_days_of(dep: Deployment) -> DataFrame:
     cal = dep.current("edorg_records", "calendarDates", RS.CALENDAR_DATES)
     return A.school_days(cal, dep.rule_rows("xwalk_calendar_events.csv"))
 
 
+@per_deployment
 def valid_enrollments_of(dep: Deployment) -> DataFrame:
     ssa = dep.current("student_records", "studentSchoolAssociations", RS.SCHOOL_ASSOCIATIONS)
     return A.valid_enrollments(ssa, dep.params)
 
 
+@per_deployment
 def classified_events_of(dep: Deployment) -> DataFrame:
     ev = dep.current("attendance_records", "studentSchoolAttendanceEvents", RS.SCHOOL_ATTENDANCE_EVENTS)
     return A.classify_events(ev, dep.rule("xwalk_attendance_events.csv"))
 
 
+@per_deployment
 def daily_attendance_of(dep: Deployment) -> DataFrame:
     days = A.enrolled_school_day_rows(valid_enrollments_of(dep), school_days_of(dep))
     return A.daily_attendance(days, classified_events_of(dep), dep.params)
 
 
+@per_deployment
 def rates_of(dep: Deployment) -> DataFrame:
     return A.attendance_rates(daily_attendance_of(dep))
 

@@ -25,6 +25,20 @@ DEFAULT_RULE_TEXT = {
 }
 
 
+def per_deployment(fn):
+    """Build a derived DataFrame once per deployment; later calls reuse the same plan node."""
+    import functools
+
+    @functools.wraps(fn)
+    def wrapper(dep: "Deployment", *args):
+        key = (fn.__module__, fn.__qualname__, args)
+        if key not in dep._memo:
+            dep._memo[key] = fn(dep, *args)
+        return dep._memo[key]
+
+    return wrapper
+
+
 class Deployment:
     """The stored tables under ``root`` plus the rules that apply to them."""
 
@@ -38,6 +52,7 @@ class Deployment:
         self.staged = staged
         self._tables: dict[str, DataFrame] = {}
         self._tombstones: DataFrame | None = None
+        self._memo: dict = {}
         self._rules: dict[str, DataFrame] = {}
         self._seed_text: dict[str, str] | None = None
 
@@ -68,12 +83,19 @@ class Deployment:
     ) -> DataFrame:
         """Current records of some resources of one envelope table."""
         names = [names] if isinstance(names, str) else list(names)
+        key = ("current", table, tuple(names), tuple(sorted((fields or {}).items())), keep_text, count_versions)
+        if key in self._memo:
+            return self._memo[key]
         if self.staged and not count_versions:
-            rows = self.spark.read.parquet(self.staged).where(F.col("name").isin(names))
-            return staged_fields(rows, fields, keep_text=keep_text)
+            if "__staged__" not in self._tables:
+                self._tables["__staged__"] = self.spark.read.parquet(self.staged)
+            rows = self._tables["__staged__"].where(F.col("name").isin(names))
+            self._memo[key] = staged_fields(rows, fields, keep_text=keep_text)
+            return self._memo[key]
         raw = self.envelope(table, names)
         latest = latest_versions(raw, fields, keep_text=keep_text, count_versions=count_versions)
-        return drop_deleted(latest, self.tombstones())
+        self._memo[key] = drop_deleted(latest, self.tombstones())
+        return self._memo[key]
 
     def rule_text(self, file_name: str) -> str:
         """CSV text of a rule table: the deployment's stored file, else the built-in default."""

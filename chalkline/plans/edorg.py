@@ -11,7 +11,7 @@ from chalkline.operators import edorg as E
 from chalkline.operators import students as S
 from chalkline.operators.current import last_per
 from chalkline.plans.attendance import school_days_of
-from chalkline.plans.context import Deployment
+from chalkline.plans.context import Deployment, per_deployment
 
 TY = ["tenant_code", "api_year"]
 ORDER = ["pull_timestamp", "record_id"]
@@ -164,6 +164,7 @@ def dim_program(spark: SparkSession, root: str, dep: Deployment | None = None) -
     )
 
 
+@per_deployment
 def courses_of(dep: Deployment) -> DataFrame:
     c = dep.current("edorg_records", "courses", {
         "ed_org_id": ("$.educationOrganizationReference.educationOrganizationId", "bigint"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chalkline.functions.descriptors import code_of
 from chalkline.operators import outcomes as O
 from chalkline.operators import resources as RS
-from chalkline.plans.context import Deployment
+from chalkline.plans.context import Deployment, per_deployment
 from chalkline.plans.students import subgroups_of
 
 STUDENT = ["tenant_code", "api_year", "student_unique_id"]
@@ -18,11 +18,13 @@ def _dep(spark, root) -> Deployment:
     return Deployment(spark, root)
 
 
+@per_deployment
 def scored_grades_of(dep: Deployment) -> DataFrame:
     g = dep.current("outcome_records", "grades", RS.GRADES).withColumn("grade_type", code_of("grade_type_descriptor"))
     return O.score_letter_grades(g, dep.rule("xwalk_letter_grades.csv"))
 
 
+@per_deployment
 def final_grades_of(dep: Deployment) -> DataFrame:
     return scored_grades_of(dep).where(F.col("grade_type") == "Final")
 
@@ -65,6 +67,7 @@ def academic_history(spark: SparkSession, root: str, dep: Deployment | None = No
     return O.academic_history(t, dep.rule("xwalk_letter_grades.csv"))
 
 
+@per_deployment
 def classified_actions_of(dep: Deployment) -> DataFrame:
     a = dep.current("outcome_records", "disciplineActions", RS.DISCIPLINE_ACTIONS)
     return O.classify_discipline_actions(a, dep.rule("xwalk_discipline_actions.csv"), dep.params)
@@ -85,6 +88,7 @@ def most_severe_action(spark: SparkSession, root: str) -> DataFrame:
     return O.most_severe_action(classified_actions_of(_dep(spark, root)))
 
 
+@per_deployment
 def behaviors_of(dep: Deployment) -> DataFrame:
     return dep.current("outcome_records", "studentDisciplineIncidentBehaviorAssociations", RS.INCIDENT_BEHAVIORS)
 
@@ -122,6 +126,7 @@ def suspension_rate_by_subgroup(spark: SparkSession, root: str, dep: Deployment
     )
 
 
+@per_deployment
 def sittings_of(dep: Deployment) -> DataFrame:
     return dep.current("outcome_records", "studentAssessments", RS.STUDENT_ASSESSMENTS)
 

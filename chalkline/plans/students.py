@@ -15,7 +15,7 @@ from chalkline.operators import resources as RS
 from chalkline.operators import students as S
 from chalkline.operators.current import last_per
 from chalkline.plans.attendance import rates_of, valid_enrollments_of
-from chalkline.plans.context import Deployment
+from chalkline.plans.context import Deployment, per_deployment
 from chalkline.rules import PROGRAM_RESOURCES
 
 STUDENT = ["tenant_code", "api_year", "student_unique_id"]
@@ -29,16 +29,19 @@ def _d(value: date):
     return F.lit(value.isoformat()).cast("date")
 
 
+@per_deployment
 def seoa_of(dep: Deployment) -> DataFrame:
     """Each student's current organization association, the one pulled last."""
     a = dep.current("student_records", "studentEducationOrganizationAssociations", RS.STUDENT_EDORG_ASSOCIATIONS)
     return S.one_per_student(a)
 
 
+@per_deployment
 def school_assoc_of(dep: Deployment) -> DataFrame:
     return dep.current("student_records", "studentSchoolAssociations", RS.SCHOOL_ASSOCIATIONS)
 
 
+@per_deployment
 def subgroups_of(dep: Deployment) -> DataFrame:
     return S.subgroups(seoa_of(dep), school_assoc_of(dep), dep.params)
 
@@ -78,6 +81,7 @@ def label_subgroups(spark: SparkSession, root: str, dep: Deployment | None = Non
                       "category_display_name", "value_display_name", "students")
 
 
+@per_deployment
 def characteristic_flags_of(dep: Deployment) -> DataFrame:
     return S.characteristic_flags(seoa_of(dep), dep.rule_rows("xwalk_student_characteristics.csv"))
 
@@ -87,6 +91,7 @@ def student_characteristic_flags(spark: SparkSession, root: str, dep: Deployment
     return characteristic_flags_of(dep or Deployment(spark, root))
 
 
+@per_deployment
 def identifiers_of(dep: Deployment) -> DataFrame:
     return S.pivot_identifiers(
         seoa_of(dep), STUDENT, "identification_codes", "studentIdentificationSystemDescriptor",
@@ -116,6 +121,7 @@ def student_indicators_wide(spark: SparkSession, root: str, dep: Deployment | No
     return S.indicators_wide(seoa_of(dep), dep.rule_rows("xwalk_student_indicators.csv", on_duplicate="first"))
 
 
+@per_deployment
 def grade_levels_of(dep: Deployment) -> DataFrame:
     g = dep.rule("xwalk_grade_levels.csv")
     return F.broadcast(g.select("grade_level", "grade_level_integer"))
@@ -138,6 +144,7 @@ def special_ed_status(spark: SparkSession, root: str, dep: Deployment | None = N
     return S.special_ed_status(p, _d(dep.params.as_of), dep.params)
 
 
+@per_deployment
 def programs_of(dep: Deployment) -> DataFrame:
     types = dict(PROGRAM_RESOURCES)
     allowed = [n for n, t in PROGRAM_RESOURCES if t not in dep.params.disabled_programs]
@@ -159,6 +166,7 @@ def program_flags(spark: SparkSession, root: str, dep: Deployment | None = None)
     return S.program_flags(programs_of(dep), dep.rule("xwalk_student_programs.csv"), _d(dep.params.as_of))
 
 
+@per_deployment
 def contacts_of(dep: Deployment) -> DataFrame:
     fields = dict(RS.CONTACT_POINTS)
     parents = dep.current("student_records", "parents", {**fields, "contact_unique_id": ("$.parentUniqueId", "string")})
@@ -177,6 +185,7 @@ def union_contacts(spark: SparkSession, root: str) -> DataFrame:
     ).withColumnsRenamed({"emails_n": "emails", "phones_n": "phones"})
 
 
+@per_deployment
 def contact_points_of(dep: Deployment) -> DataFrame:
     return S.contact_points(
         contacts_of(dep),
@@ -225,6 +234,7 @@ def enrollment_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@per_deployment
 def fact_enrollment_of(dep: Deployment) -> DataFrame:
     as_of = _d(dep.params.as_of)
     school = valid_enrollments_of(dep).select(
