@@ -109,7 +109,7 @@ def _file_pages(base: str, runs: list[PagePlan]):
             if p.max_version is not None and (cv is None or cv > p.max_version):
                 continue
             versioned.append((cv if cv is not None else -1, r["filename"], r["file_row_number"], r["v"]))
-        versioned.sort()
+        versioned.sort(key=lambda x: (x[0], x[1] or "", x[2] if x[2] is not None else -1))
         for page in range(p.page, p.page + p.pages):
             start = page * p.page_size
             for cv, fn, rn, v in versioned[start:start + p.page_size]:
@@ -123,7 +123,9 @@ def _loads(base: str, p: PagePlan):
     flt = ((pc.field("tenant_code") == p.tenant_code) & (pc.field("api_year") == p.api_year)
            & (pc.field("name") == p.name) & (pc.field("stage") == "load") & (pc.field("status") == "success"))
     t = ds.dataset(f"{base}/run_log.parquet").to_table(columns=["started_at", "finished_at", "change_version"], filter=flt)
-    return sorted((r["started_at"], r["finished_at"], r["change_version"]) for r in t.to_pylist())
+    loads = [(r["started_at"], r["finished_at"], r["change_version"]) for r in t.to_pylist()
+             if r["started_at"] is not None]
+    return sorted(loads, key=lambda x: (x[0], x[2] if x[2] is not None else -1))
 
 
 def _version_of(ts, loads):
