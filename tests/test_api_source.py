@@ -1,0 +1,37 @@
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
+from chalkline.sources import api
+from tests.helpers import env_row, envelope, rows_of
+
+
+def test_pages_cover_every_row_once_in_version_order(spark, scratch):
+    rows = [env_row("grades", {"id": f"g{i}"}, pulled=f"2023-09-{1 + i % 3:02d} 02:00:00", file=f"f{i % 3}", row=i)
+            for i in range(23)]
+    rows += [env_row("grades", {"id": "x"}, tenant="t2", row=1)]
+    rows += [env_row("grades", {"id": "g0"}, pulled="2023-09-01 02:00:00", file="f0", row=0)]   # a landed copy
+    envelope(spark, rows).write.parquet(f"{scratch}/outcome_records.parquet")
+    log = spark.createDataFrame([
+        (1, "load", "t1", 2024, "grades", "resources", datetime(2023, 9, 1), datetime(2023, 9, 1, 3), "success", 100, 1),
+        (2, "load", "t1", 2024, "grades", "resources", datetime(2023, 9, 2), datetime(2023, 9, 2, 3), "success", 200, 1),
+        (3, "load", "t1", 2024, "grades", "resources", datetime(2023, 9, 3), None, "success", 300, 1),
+    ], "run_id bigint, stage string, tenant_code string, api_year int, name string, mode string, "
+       "started_at timestamp_ntz, finished_at timestamp_ntz, status string, change_version bigint, record_count bigint")
+    log.write.parquet(f"{scratch}/run_log.parquet")
+    counts = spark.createDataFrame([("outcome_records", "t1", 2024, "grades", 25)],
+                                   "table string, tenant_code string, api_year int, name string, rows bigint")
+    plans = api.plan_pages(counts, {"grades": 4}, pages_per_partition=2)
+    assert len(plans) == 4 and sum(p["pages"] for p in plans) == 7
+    got = api.read_pages(spark, scratch, plans)
+    src = envelope(spark, rows).where(F.col("tenant_code") == "t1")
+    assert rows_of(got, ["filename", "file_row_number", "v"]) == rows_of(src, ["filename", "file_row_number", "v"])
+    assert max(r["count"] for r in got.groupBy("page").count().collect()) <= 4
+    ordered = [(r.page, r.change_version) for r in got.collect()]
+    assert sorted(ordered) == sorted(ordered, key=lambda x: (x[0], x[1]))
+    assert {r.change_version for r in got.collect()} == {100, 200, 300}
+
+    since = api.plan_pages(counts, {"grades": 4}, marks={("t1", 2024, "grades"): 200})
+    newer = api.read_pages(spark, scratch, since)
+    assert {r.change_version for r in newer.collect()} == {300}
+    assert newer.count() == src.where(F.col("filename") == "f2").count()
