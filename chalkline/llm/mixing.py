@@ -56,10 +56,10 @@ def _share(key: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 7) -> DataFrame:
-    """Per document: doc_id, source, size, source_size, target and ``taken``, the words that the mix takes from it.
+    """Per document: doc_id, source, size, source_size, target, ``taken`` and ``times``.
 
-    ``taken`` is the size times the number of times the document is in the mix, 0 to
-    ``most_repeats``. The order is a hash of doc_id and ``seed``, so reruns agree. A null text has
+    ``times`` says how often the document is in the mix, 0 to ``most_repeats``, and ``taken`` how many
+    words the mix takes from it that way. The order is a hash of doc_id and ``seed``, so reruns agree. A null text has
     no words; null sources form one source of their own. Repeated rows count as documents of their own
     and, as they can't be told apart, may swap places. An empty table gives an empty one.
     """
@@ -86,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeat
     times = sum(
         (F.when(_virtual_time(n) <= F.lit(end), 1).otherwise(0) for n in range(most_repeats)), F.lit(0))
     return queue.select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * times).cast("long").alias("taken"))
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * times).cast("long").alias("taken"), times.alias("times"))
 
 
 def _virtual_time(repeat: int) -> Column:
