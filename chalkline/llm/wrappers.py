@@ -232,7 +232,7 @@ def _merge_trees(rows: pd.DataFrame) -> pd.DataFrame:
     first, *rest = (_unpack(json.loads(t)) for t in sorted(rows.tree))
     for other in rest:
         merge(first, other)
-    return pd.DataFrame({"host": rows.host[:1], "tree": [json.dumps(_pack(first))]})
+    return pd.DataFrame({"host": [rows.host.iloc[0]], "tree": [json.dumps(_pack(first))]})
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
@@ -278,7 +278,7 @@ def extract(pages: DataFrame) -> DataFrame:
                         known.clear()
                     known[tree] = _unpack(json.loads(tree))
                 texts.append(main_text(source, known.get(tree)))
-            yield pd.DataFrame({"page_id": batch.page_id, "url": batch.url, "text": texts})
+            yield pd.DataFrame({"page_id": batch.page_id, "url": batch.url.tolist(), "text": texts})
 
     found = rows.select("page_id", "url", "html", "tree").mapInPandas(read, "page_id long, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))
