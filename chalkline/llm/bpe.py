@@ -25,7 +25,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # How a text is cut before merging; the pattern belongs to the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct matches that a task keeps; beyond it the table starts anew, which costs time only.
-KEPT_MATCHES = 800_000
+KEPT_MATCHES = 500_000
 # Longer matches are encoded without being kept.
 LONGEST_KEPT = 64
 
