@@ -179,7 +179,8 @@ def _words_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for at in range(0, len(batch), 200):
             part = batch.iloc[at:at + 200]
             found = [(t, w) for t, x in zip(part.toxic, part.text, strict=True) for w in {*words(x)}]
-            yield pd.DataFrame(found, columns=["toxic", "word"])
+            if found:
+                yield pd.DataFrame(found, columns=["toxic", "word"])
 
 
 def _highest_of(machine: InsultMachine, texts: pd.Series) -> np.ndarray:

@@ -225,7 +225,8 @@ def _observe_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if len(trees) > HELD_HOSTS:
             yield held()
             trees.clear()
-    yield held()
+    if trees:
+        yield held()
 
 
 def _merge_trees(rows: pd.DataFrame) -> pd.DataFrame:

@@ -26,6 +26,12 @@ def test_text_that_is_the_same_on_all_pages_of_a_host_is_template(spark):
     assert found[21] == "" and found[22] == ""
 
 
+def test_partitions_without_pages_and_empty_tables(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/", page("<p>x</p>"))], "page_id long, url string, html string")
+    assert [r.text for r in wrappers.extract(pages.repartition(5)).collect()] == ["x"]
+    assert wrappers.extract(pages.where("false")).count() == 0
+
+
 def test_matching_keeps_the_order_of_siblings():
     def tree(*labels):
         return wrappers.Node("body", [wrappers.Node(x) for x in labels])
