@@ -15,27 +15,21 @@ def _col(c: Column | str) -> Column:
 
 
 def json_object(v: Column | str) -> Column:
-    """True when the text is exactly one JSON object.
-
-    ``try_parse_json`` alone accepts a bare scalar and stops at the end of the
-    first value, so text after a closing brace would pass; the outer braces of
-    the trimmed text are checked as well.  Null text is not an object.
-    """
-    v = _col(v)
-    t = F.trim(v)
-    return (
-        v.isNotNull()
-        & t.startswith("{")
-        & t.endswith("}")
-        & F.try_parse_json(v).isNotNull()
-    )
+    """True when the text is exactly one JSON object. Null text is not an object."""
+    return parse_document(v).isNotNull()
 
 
 def parse_document(v: Column | str) -> Column:
-    """VARIANT of a document that is one JSON object, else null."""
+    """VARIANT of a document that is one JSON object, else null.
+
+    ``try_parse_json`` stops at the end of the first value, so the text is parsed as the only
+    element of a list: what follows the object then makes the list invalid or longer.
+    """
     v = _col(v)
-    t = F.trim(v)
-    return F.when(t.startswith("{") & t.endswith("}"), F.try_parse_json(v))
+    braces = F.regexp(v, F.lit(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"))
+    listed = F.when(braces, F.try_parse_json(F.concat(F.lit("["), v, F.lit("]"))))
+    only = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(only, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def jget(doc: Column | str, path: str, type_: str = "string") -> Column:

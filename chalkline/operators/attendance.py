@@ -39,7 +39,7 @@ def school_days(calendar_dates: DataFrame, calendar_rules) -> DataFrame:
     per_record = calendar_dates.select(
         *TY, "calendar_code", "school_id", "date",
         F.size(events).alias("n_events"),
-        F.exists(events, qualifies).alias("school"),
+        F.coalesce(F.exists(events, qualifies), F.lit(False)).alias("school"),
     )
     return per_record.groupBy(*TY, "calendar_code", "school_id", "date").agg(
         F.bool_or("school").alias("is_school_day"),
@@ -57,7 +57,7 @@ def classify_events(events: DataFrame, attendance_rules: DataFrame) -> DataFrame
         "code": code_of("descriptor"),
         "namespace": descriptor_namespace("descriptor"),
     })
-    rules = F.broadcast(
+    rules = (
         attendance_rules.select(
             F.col("namespace").alias("r_ns"),
             F.col("attendance_event_descriptor").alias("r_code"),
@@ -104,7 +104,8 @@ def enrolled_school_day_rows(enrollments: DataFrame, days: DataFrame) -> DataFra
     bounds = F.broadcast(
         school_day.groupBy(*TY).agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
     )
-    spans = enrollments.join(bounds, TY).select(
+    # ``greatest`` skips nulls, so an enrollment without an entry date would count from the first day.
+    spans = enrollments.where(F.col("entry_date").isNotNull()).join(bounds, TY).select(
         *TY, "student_unique_id", "school_id",
         F.greatest("entry_date", "first_day").alias("start"),
         F.least(F.coalesce("exit_date", "last_day"), F.col("last_day")).alias("end"),
@@ -184,7 +185,7 @@ def band_metric(df: DataFrame, thresholds: DataFrame, value_col: str, metric: st
     The thresholds are a rule table of a handful of rows, broadcast into a
     range join; a value outside every band keeps null level columns.
     """
-    t = F.broadcast(
+    t = (
         thresholds.where(F.col("metric_name") == metric).select(
             F.col("threshold_lower").cast("double").alias("_lo"),
             F.col("threshold_upper").cast("double").alias("_hi"),

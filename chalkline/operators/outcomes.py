@@ -20,7 +20,7 @@ def letter_key(letter) -> F.Column:
 
 def score_letter_grades(grades: DataFrame, letter_rules: DataFrame) -> DataFrame:
     """Grade points, GPA exclusion, D/F flag and sort index of each grade (null when unmapped)."""
-    r = F.broadcast(letter_rules.select(
+    r = (letter_rules.select(
         F.col("letter_grade").alias("letter_key"),
         F.col("unweighted_gpa_points").cast("decimal(9,4)").alias("points"),
         "exclude_from_gpa", "is_dorf", "grade_sort_index",
@@ -85,7 +85,7 @@ def classify_discipline_actions(actions: DataFrame, action_rules: DataFrame, par
         code_of("d.disciplineDescriptor").alias("action"),
         descriptor_namespace("d.disciplineDescriptor").alias("_ns"),
     )
-    r = F.broadcast(action_rules.select(
+    r = (action_rules.select(
         F.col("discipline_action").alias("_code"), "severity_order", "is_oss", "is_iss", "is_exp", "is_minor",
     ))
     cond = (a["action"] == r["_code"]) & (a["_ns"] == F.lit(params.ed_fi_namespace))
@@ -140,7 +140,7 @@ def most_severe_action(classified: DataFrame) -> DataFrame:
 
 def most_severe_behavior(behaviors: DataFrame, behavior_rules: DataFrame) -> DataFrame:
     """The gravest behaviour per student and incident, ranked by the behaviours rule table."""
-    r = F.broadcast(behavior_rules.select(F.col("behavior_type").alias("behavior"), "severity_order"))
+    r = (behavior_rules.select(F.col("behavior_type").alias("behavior"), "severity_order"))
     b = behaviors.withColumn("behavior", code_of("behavior_descriptor")).join(r, "behavior", "left")
     order = F.struct(F.col("severity_order").isNull().alias("n"), (-F.col("severity_order")).alias("s"),
                      F.col("behavior").alias("b"))
@@ -241,7 +241,7 @@ def assessment_subjects(sittings: DataFrame, subject_rules: DataFrame) -> DataFr
         *TY, "record_id", "assessment_identifier", "assessment_namespace",
         _score_name(F.col("e")).alias("score_name"), F.col("e.result").alias("score_result"),
     )
-    r = F.broadcast(subject_rules.select(
+    r = (subject_rules.select(
         "assessment_identifier", F.col("namespace").alias("assessment_namespace"),
         "score_name", "score_result", "academic_subject",
     ))

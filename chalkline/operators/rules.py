@@ -3,31 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rule tables are configuration of at most this many rows; a bigger one is refused
-# before it is broadcast or brought to the driver.
-MAX_RULE_ROWS = 100_000
 
-
-def small_rows(rules: DataFrame, limit: int = MAX_RULE_ROWS) -> list:
-    """Rows of a rule table, after checking that it is rule-sized."""
-    rows = rules.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"rule table has more than {limit} rows")
-    return rows
-
-
-def apply_crosswalk(df: DataFrame, xwalk: DataFrame, on, how: str = "left") -> DataFrame:
-    """The lookup every rule table shares: a broadcast join of the rule table.
-
-    ``how`` is ``left`` to keep unmapped rows with null rule columns, ``inner``
-    to drop them, or ``left_anti`` to report them.
-    """
-    return df.join(F.broadcast(xwalk), on, how)
-
-
-def mapping_expr(rows, key: str, value: str):
-    """A literal map from one rule column to another, for per-row lookups."""
-    pairs = [x for r in rows if r[key] is not None for x in (F.lit(r[key]), F.lit(r[value]))]
-    return F.create_map(*pairs) if pairs else None
+def small_rows(rules: DataFrame) -> list:
+    """Rows of a configuration table, whose values become part of a query."""
+    return rules.collect()

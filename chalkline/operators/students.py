@@ -67,8 +67,8 @@ def subgroups(assoc: DataFrame, school_assoc: DataFrame, params: RuleParams = DE
 
 def label_subgroups(groups: DataFrame, category_names: DataFrame, value_names: DataFrame) -> DataFrame:
     """Display names of subgroup categories and values; a value without a name shows itself."""
-    cn = F.broadcast(category_names.select("subgroup_category", "subgroup_category_display_name"))
-    vn = F.broadcast(value_names.select("subgroup_category", "subgroup_value", "subgroup_value_display_name"))
+    cn = (category_names.select("subgroup_category", "subgroup_category_display_name"))
+    vn = (value_names.select("subgroup_category", "subgroup_value", "subgroup_value_display_name"))
     g = groups.join(cn, "subgroup_category", "left").join(vn, ["subgroup_category", "subgroup_value"], "left")
     return g.withColumns({
         "category_display_name": F.coalesce("subgroup_category_display_name", "subgroup_category"),
@@ -165,7 +165,7 @@ def program_flags(programs: DataFrame, rules: DataFrame, as_of) -> DataFrame:
     looks across every school year of the tenant, through a per-tenant
     aggregate joined back on tenant, student and program.
     """
-    r = F.broadcast(rules.select(
+    r = (rules.select(
         "program_name", "indicator_name",
         *[F.coalesce(c, F.lit(False)).alias(c) for c in ("is_active", "is_annual", "is_ever")],
     ))

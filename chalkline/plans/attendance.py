@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chalkline.operators import attendance as A
 from chalkline.operators import resources as RS
 from chalkline.plans.context import Deployment, per_deployment
+from chalkline.session import new_work_dir
 
 
 def _dep(spark: SparkSession, root: str) -> Deployment:
@@ -74,8 +75,14 @@ def valid_enrollments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_attendance(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
-    """One row per student, school and enrolled school day, present unless an event says otherwise."""
-    return daily_attendance_of(dep or Deployment(spark, root))
+    """One row per student, school and enrolled school day, present unless an event says otherwise.
+
+    The table is stored, and later models of the same deployment read it.
+    """
+    dep = dep or Deployment(spark, root)
+    daily, out = daily_attendance_of(dep), new_work_dir(spark, "daily-attendance")
+    daily.write.parquet(out)
+    return dep.remember(daily_attendance_of, spark.read.schema(daily.schema).parquet(out))
 
 
 def attendance_rates(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def materialize_models(spark: SparkSession, root: str, dep: Deployment | None =
     dep = dep or Deployment(spark, root)
     out = new_work_dir(spark, "models")
     models = {
-        "daily_attendance": attendance.daily_attendance_of(dep),
+        "daily_attendance": attendance.daily_attendance(spark, root, dep),
         "unweighted_gpa": outcomes.O.unweighted_gpa(outcomes.final_grades_of(dep)),
         "fact_enrollment": students.fact_enrollment_of(dep),
     }

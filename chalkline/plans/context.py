@@ -97,6 +97,11 @@ class Deployment:
         self._memo[key] = drop_deleted(latest, self.tombstones())
         return self._memo[key]
 
+    def remember(self, fn, df: DataFrame) -> DataFrame:
+        """Give later callers of a per-deployment function this table instead of its plan."""
+        self._memo[(fn.__module__, fn.__qualname__, ())] = df
+        return df
+
     def rule_text(self, file_name: str) -> str:
         """CSV text of a rule table: the deployment's stored file, else the built-in default."""
         if self._seed_text is None:

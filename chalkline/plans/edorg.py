@@ -254,7 +254,7 @@ def network_membership(spark: SparkSession, root: str, dep: Deployment | None =
     n = last_per(n.where(F.col("network_id").isNotNull()), [*TY, "network_id"], ORDER).select(
         *TY, "network_id", "network_name", code_of("purpose_descriptor").alias("purpose")
     )
-    rules = F.broadcast(dep.rule("xwalk_network_association_types.csv").where(
+    rules = (dep.rule("xwalk_network_association_types.csv").where(
         F.col("association_type") == "Member"
     ).select(F.col("network_purpose").alias("purpose"), "network_type"))
     j = a.join(n, [*TY, "network_id"], "left").join(rules, "purpose", "left")

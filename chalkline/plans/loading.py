@@ -96,7 +96,7 @@ def ingest_landed_records(spark: SparkSession, root: str, dep: Deployment | None
     )
 
 
-def stream_landed_files(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_landed_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Attendance rows loaded once each by a restartable stream, read back from its raw table."""
     out = new_work_dir(spark, "raw-stream")
     for _ in range(2):  # a second run resumes from the checkpoint and adds nothing
@@ -108,7 +108,7 @@ def stream_landed_files(spark: SparkSession, root: str, max_files_per_trigger: i
     )
 
 
-def stream_current_state(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_current_state(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Current attendance records kept by a stream of pulls and tombstones, restart included."""
     out = new_work_dir(spark, "state-stream")
     for _ in range(2):  # a restart from the checkpoint must lose and repeat nothing

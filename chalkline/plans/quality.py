@@ -18,7 +18,7 @@ TY = ["tenant_code", "api_year"]
 def _unmapped_descriptors(values: DataFrame, rules: DataFrame, code_col: str, namespace: str, rule: str) -> DataFrame:
     """Descriptor values whose (namespace, code) has no rule row, with occurrence counts."""
     counts = values.groupBy(*TY, "value").agg(F.count("*").alias("occurrences"))
-    r = F.broadcast(rules.select(F.col("namespace").alias("_ns"), F.col(code_col).alias("_code")).distinct()
+    r = (rules.select(F.col("namespace").alias("_ns"), F.col(code_col).alias("_code")).distinct()
                     if "namespace" in rules.columns else
                     rules.select(F.lit(namespace).alias("_ns"), F.col(code_col).alias("_code")).distinct())
     c = counts.withColumns({"_ns": descriptor_namespace("value"), "_code": code_of("value")})
@@ -50,7 +50,7 @@ def unmapped_codes_report(spark: SparkSession, root: str, dep: Deployment | None
     ]
     grades = dep.current("outcome_records", "grades", RS.GRADES).where(F.col("letter_grade").isNotNull())
     g = grades.groupBy(*TY, F.col("letter_grade").alias("value")).agg(F.count("*").alias("occurrences"))
-    keys = F.broadcast(dep.rule("xwalk_letter_grades.csv").select(F.col("letter_grade").alias("_k")))
+    keys = (dep.rule("xwalk_letter_grades.csv").select(F.col("letter_grade").alias("_k")))
     g = g.join(keys, letter_key(g["value"]) == keys["_k"], "left_anti")
     parts.append(g.select(F.lit("letter_grade").alias("rule"), *TY, "value", "occurrences"))
     return reduce(DataFrame.unionByName, parts)

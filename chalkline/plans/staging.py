@@ -13,8 +13,9 @@ from chalkline.operators import runlog as RL
 from chalkline.operators.current import drop_deleted, last_per, latest_versions, tombstones
 from chalkline.operators.rules import small_rows
 from chalkline.plans.context import Deployment
-from chalkline.rules import REQUIRED_RESOURCES
-from chalkline.sources.crosswalk import crosswalk_report
+from chalkline.rules import PROGRAM_RESOURCES, REQUIRED_RESOURCES
+from chalkline.session import new_work_dir
+from chalkline.sources.crosswalk import write_accepted_crosswalks
 from chalkline.sources.tables import ENVELOPE_TABLES, RECORD_TABLES
 
 GROWING_TABLES = ("student_records", "attendance_records", "outcome_records", "delete_records")
@@ -68,8 +69,10 @@ def route_records(spark: SparkSession, root: str, dep: Deployment | None = None)
 def quarantine_bad_payloads(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Landed rows whose document is missing or not valid JSON, for repair and reload."""
     dep = dep or Deployment(spark, root)
-    raw = L.union_tables(_frames(dep, ENVELOPE_TABLES), tag="source_table")
-    return L.quarantine(raw)
+    bad = L.quarantine(L.union_tables(_frames(dep, ENVELOPE_TABLES), tag="source_table"))
+    out = new_work_dir(spark, "quarantine")
+    bad.write.parquet(out)
+    return spark.read.schema(bad.schema).parquet(out)
 
 
 def check_landing_paths(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
@@ -106,7 +109,7 @@ def domain_volume(spark: SparkSession, root: str, dep: Deployment | None = None)
     raw = L.union_tables({t: dep.table(t).select("name") for t in RECORD_TABLES})
     counts = raw.groupBy("name").agg(F.count("*").alias("rows"))
     # Settings list each endpoint once per namespace: one row per endpoint, bounded by the API.
-    domains = F.broadcast(_resource_domains(dep).dropDuplicates(["name"]))
+    domains = (_resource_domains(dep).dropDuplicates(["name"]))
     joined = counts.join(domains, "name", "left")
     r = joined.rollup("domain", "name").agg(F.sum("rows").alias("rows"), F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, 2).when(F.col("_g") == 1, 1).otherwise(0)
@@ -166,7 +169,7 @@ def gate_domains(spark: SparkSession, root: str, dep: Deployment | None = None)
     disabled = [
         r["name"] for r in small_rows(_resource_domains(dep).where(F.col("domain").isin(list(p.disabled_domains))))
     ]
-    disabled += list(p.disabled_programs)
+    disabled += [name for name, program in PROGRAM_RESOURCES if program in p.disabled_programs]
     raw = L.union_tables(_frames(dep, ("outcome_records", "student_records")))
     raw = raw.where(~F.col("name").isin(disabled)) if disabled else raw
     cur = drop_deleted(latest_versions(raw), tombstones(dep.table("delete_records")))
@@ -175,7 +178,7 @@ def gate_domains(spark: SparkSession, root: str, dep: Deployment | None = None)
 
 def load_crosswalks(spark: SparkSession, root: str) -> DataFrame:
     """Per rule file: data rows, null cells, duplicate keys and whether it is accepted."""
-    return crosswalk_report(Deployment(spark, root).table("seed_files"))
+    return write_accepted_crosswalks(spark, Deployment(spark, root).table("seed_files"), new_work_dir(spark, "rule-tables"))
 
 
 def resolve_descriptors(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:

@@ -124,7 +124,7 @@ def student_indicators_wide(spark: SparkSession, root: str, dep: Deployment | No
 @per_deployment
 def grade_levels_of(dep: Deployment) -> DataFrame:
     g = dep.rule("xwalk_grade_levels.csv")
-    return F.broadcast(g.select("grade_level", "grade_level_integer"))
+    return (g.select("grade_level", "grade_level_integer"))
 
 
 def grade_level_ordinals(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:

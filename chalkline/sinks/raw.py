@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.documents import json_object
 from chalkline.functions.naming import snake_case_text
+from chalkline.session import path_exists
 
 KEY = ["filename", "file_row_number"]
 
@@ -22,10 +23,9 @@ def read_partitioned(spark, path: str, depth: int) -> DataFrame:
 
 def existing_keys(spark, path: str, tenant_years: DataFrame | None = None, depth: int = 2) -> DataFrame | None:
     """Row keys already stored under ``path`` (pruned to some tenant-years), or None."""
-    try:
-        t = read_partitioned(spark, path, depth)
-    except Exception:
+    if not path_exists(spark, path):
         return None
+    t = read_partitioned(spark, path, depth)
     if tenant_years is not None:
         t = t.join(F.broadcast(tenant_years), ["tenant_code", "api_year"], "left_semi")
     return t.select(*[c for c in ("table_name", *KEY) if c in t.columns])
@@ -65,11 +65,8 @@ def write_empty_tables(spark, out_dir: str, names, schema: str) -> list[str]:
     made = []
     for n in names:
         path = f"{out_dir.rstrip('/')}/table_name={snake_case_text(n)}"
-        try:
-            spark.read.parquet(path)
+        if path_exists(spark, path):
             continue
-        except Exception:
-            pass
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
         made.append(path)
     return made

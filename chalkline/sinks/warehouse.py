@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.runlog import kept_runs
+from chalkline.session import path_exists
 
 TY = ["tenant_code", "api_year"]
 POINTER = "_published"
@@ -27,11 +28,9 @@ def _new_version() -> str:
 
 def published_version(spark: SparkSession, root: str) -> str | None:
     """Latest published version under ``root``, or None."""
-    try:
-        row = spark.read.parquet(f"{root}/{POINTER}").agg(F.max("version")).first()
-    except Exception:
+    if not path_exists(spark, f"{root}/{POINTER}"):
         return None
-    return row[0] if row else None
+    return spark.read.parquet(f"{root}/{POINTER}").agg(F.max("version")).first()[0]
 
 
 def _publish(spark: SparkSession, root: str, version: str) -> None:
@@ -92,16 +91,17 @@ def write_with_audit(df: DataFrame, path: str, audit_path: str, model: str, targ
 
     The count is observed while writing (``Observation``), so the model is
     computed once.  The audit table is written for the ``prod`` target only.
+    A failure is raised again once it is on record.
     """
     spark = df.sparkSession
     obs = Observation(f"audit_{model}")
-    status, rows = "success", None
+    status, rows, failure = "success", None, None
     started = datetime.now()
     try:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         rows = obs.get["rows"]
-    except Exception:
-        status = "failed"
+    except Exception as e:
+        status, failure = "failed", e
     audit = spark.range(1).select(
         F.lit(model).alias("model"), F.lit(target).alias("target"), F.lit(status).alias("status"),
         F.lit(rows).cast("bigint").alias("rows"),
@@ -110,6 +110,8 @@ def write_with_audit(df: DataFrame, path: str, audit_path: str, model: str, targ
     )
     if target == "prod":
         audit.write.mode("append").parquet(audit_path)
+    if failure is not None:
+        raise failure
     return audit
 
 

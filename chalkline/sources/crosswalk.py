@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from chalkline.rules import RULE_COLUMN_TYPES, RULE_KEY_WIDTH, local_frame, typed_value
 
 # A rule table is configuration, not data; anything larger is a mistake.
-MAX_RULE_ROWS = 100_000
-MAX_SEED_LINES = 1_000_000
 
 
 class DuplicateRuleKey(ValueError):
@@ -60,18 +58,16 @@ def rule_table_from_text(
     first row of each key, for callers that report the rejection separately).
     """
     header, rows = parse_rule_text(text, file_name)
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"rule table {file_name} has {len(rows)} rows; rule tables are limited to {MAX_RULE_ROWS}")
     width = key_width(file_name)
-    seen: set = set()
+    seen: dict = {}
     kept = []
     for r in rows:
         k = tuple(r[:width])
         if k in seen:
-            if on_duplicate == "error":
+            if on_duplicate == "error" and seen[k] != r:
                 raise DuplicateRuleKey(f"{file_name}: key {k} appears more than once")
             continue
-        seen.add(k)
+        seen[k] = r
         kept.append(r)
     return local_frame(spark, header, kept)
 
@@ -80,24 +76,22 @@ def rule_rows_from_text(text: str, file_name: str = "", on_duplicate: str = "err
     """Typed rows of one rule file as Python dicts, with the same checks as the table."""
     header, rows = parse_rule_text(text, file_name)
     width = key_width(file_name)
-    seen: set = set()
+    seen: dict = {}
     out = []
     for r in rows:
         k = tuple(r[:width])
         if k in seen:
-            if on_duplicate == "error":
+            if on_duplicate == "error" and seen[k] != r:
                 raise DuplicateRuleKey(f"{file_name}: key {k} appears more than once")
             continue
-        seen.add(k)
+        seen[k] = r
         out.append({h: typed_value(v, RULE_COLUMN_TYPES.get(h, "string")) for h, v in zip(header, r)})
     return out
 
 
 def seed_texts(seed_files: DataFrame) -> dict[str, str]:
-    """Text of every stored rule file, in one bounded collect."""
-    rows = seed_files.select("file_name", "line_no", "line").limit(MAX_SEED_LINES + 1).collect()
-    if len(rows) > MAX_SEED_LINES:
-        raise ValueError(f"rule files hold more than {MAX_SEED_LINES} lines; rule tables are configuration")
+    """Text of every stored rule file; they are the deployment's configuration."""
+    rows = seed_files.select("file_name", "line_no", "line").collect()
     files: dict[str, list] = {}
     for r in rows:
         files.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
@@ -107,16 +101,11 @@ def seed_texts(seed_files: DataFrame) -> dict[str, str]:
 def seed_file_text(seed_files: DataFrame, file_name: str) -> str | None:
     """Text of one stored rule file, or None when the deployment has none.
 
-    Rule files are small configuration; their lines are the only data this
-    library brings to the driver, and the row count is checked first.
+    Rule files are the deployment's configuration, written by hand.
     """
     lines = seed_files.where(F.col("file_name") == file_name).select("line_no", "line")
-    n = lines.count()
-    if n == 0:
-        return None
-    if n > MAX_RULE_ROWS + 1:
-        raise ValueError(f"rule file {file_name} has {n} lines; rule tables are limited to {MAX_RULE_ROWS}")
-    return "\n".join(r["line"] for r in sorted(lines.collect(), key=lambda r: r["line_no"])) + "\n"
+    rows = sorted(lines.collect(), key=lambda r: r["line_no"])
+    return "\n".join(r["line"] for r in rows) + "\n" if rows else None
 
 
 def crosswalk_report(seed_files: DataFrame) -> DataFrame:

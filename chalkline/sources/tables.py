@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chalkline.session import prepare
 
@@ -47,19 +46,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in KNOWN_SCHEMAS:
         r = r.schema(KNOWN_SCHEMAS[name])
     return r.parquet(table_path(root, name))
-
-
-def read_envelope(spark: SparkSession, root: str, name: str, names=None) -> DataFrame:
-    """An envelope table, optionally narrowed to some resource names.
-
-    The name filter reaches the Parquet scan as a pushed ``In`` predicate.
-    """
-    df = read_table(spark, root, name)
-    if names is not None:
-        df = df.where(F.col("name").isin(list(names)))
-    return df
-
-
-def empty_envelope(spark: SparkSession) -> DataFrame:
-    """An envelope table with no rows, for resources that were never pulled."""
-    return spark.createDataFrame([], ENVELOPE_SCHEMA)

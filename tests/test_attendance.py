@@ -145,3 +145,18 @@ def test_monthly_attendance_matches_daily_rows(spark):
         want[k] = (n + 1, a + float(r.is_absent), st | {r.student_unique_id})
     got = {r.month: (r.days_enrolled, float(r.days_absent), r.students) for r in A.monthly_attendance(daily).collect()}
     assert got == {k: (n, a, len(st)) for k, (n, a, st) in want.items()}
+
+
+def test_enrollment_without_entry_date_has_no_days(spark):
+    days = school_day_rows(spark, 3)
+    enr = enrollments(spark, [("s1", 1, None, None), ("s2", 1, START, None)])
+    assert rows_of(A.enrolled_school_days(enr, days), ["student_unique_id"]) == [("s2",)] * 3
+
+
+def test_event_without_descriptor_is_no_school_day(spark):
+    dates = spark.createDataFrame(
+        [(*TY, "cal", 1, START, [(None,)])],
+        "tenant_code string, api_year int, calendar_code string, school_id bigint, date date, "
+        "events array<struct<calendarEventDescriptor:string>>")
+    rules = rule_frame(spark, DEFAULT_RULE_TEXT["xwalk_calendar_events.csv"])
+    assert rows_of(A.school_days(dates, rules), ["is_school_day", "events"]) == [(False, 1)]

@@ -25,10 +25,11 @@ def test_descriptor_parts(spark):
 
 def test_json_object_rejects_scalars_truncation_and_trailing_text(spark):
     # made-up document texts for the test, including deliberately broken ones
-    vals = ['{"id":"a"}', ' {"id": "b"} ', '{"id": "x"', '"scalar"', '[1]', '{"a":1} x', '', None]
+    vals = ['{"id":"a"}', ' {"id": "b"} ', '\n{"id": "b"}\t\r\n', '{"id": "x"', '"scalar"', '[1]', '{"a":1} x', '{"a":1} {"b":2}',
+            '{"a":1},{"b":2}', '{"a":1},{"b":', '', None]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r[0] for r in df.select(F.coalesce(json_object("v"), F.lit(False))).collect()]
-    assert got == [True, True, False, False, False, False, False, False]
+    assert got == [True] * 3 + [False] * 9
 
 
 def test_surrogate_key_laws(spark):
