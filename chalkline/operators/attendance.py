@@ -7,7 +7,7 @@ school calendar, and events are joined onto them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.descriptors import code_of, descriptor_namespace
@@ -169,13 +169,17 @@ def attendance_rates(daily: DataFrame) -> DataFrame:
     )
 
 
+def is_chronic(params: RuleParams = DEFAULT_PARAMS) -> Column:
+    """Rate at or below the threshold with at least the minimum days."""
+    return (F.col("days_enrolled") >= params.chronic_min_days) & (F.col("attendance_rate") <= params.chronic_threshold)
+
+
 def chronic_absence(rates: DataFrame, params: RuleParams = DEFAULT_PARAMS) -> DataFrame:
     """Chronic flag: rate at or below the threshold with at least the minimum days."""
-    eligible = F.col("days_enrolled") >= params.chronic_min_days
     return rates.select(
         *STUDENT_SCHOOL, "days_enrolled", "attendance_rate",
-        eligible.alias("is_eligible"),
-        (eligible & (F.col("attendance_rate") <= params.chronic_threshold)).alias("is_chronic"),
+        (F.col("days_enrolled") >= params.chronic_min_days).alias("is_eligible"),
+        is_chronic(params).alias("is_chronic"),
     )
 
 
