@@ -3,6 +3,8 @@ publishing a warehouse version at once, auditing and log retention."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ def materialize_models(spark: SparkSession, root: str, dep: Deployment | None =
     """Store models as tables, then rebuild only the tenant-years loaded since their last build.
 
     A full refresh writes the first version; the incremental run replaces the
-    changed tenant-years (clearing those whose rows are all gone) and carries
-    the others over.  Returns rows per model and tenant-year of the final version.
+    changed tenant-years (clearing those whose rows are all gone) and leaves
+    the others as they are.  Returns rows and version per model and tenant-year.
     """
     dep = dep or Deployment(spark, root)
     out = new_work_dir(spark, "models")
@@ -44,22 +46,13 @@ def materialize_models(spark: SparkSession, root: str, dep: Deployment | None =
         "fact_enrollment": students.fact_enrollment_of(dep),
     }
     changed = RL.changed_partitions(dep.table("run_log"))
-    version = None
-    for name, df in models.items():
-        W.materialize(df, f"{out}/{name}", name, full_refresh=True)
-        version = W.materialize(df, f"{out}/{name}", name, changed=changed)
-    return _summary_many(spark, out, models)
-
-
-def _summary_many(spark: SparkSession, out: str, models) -> DataFrame:
     parts = []
-    for m in models:
-        v = W.published_version(spark, f"{out}/{m}")
-        parts.append(_summary(spark, f"{out}/{m}", v, [m]))
-    res = parts[0]
-    for p in parts[1:]:
-        res = res.unionByName(p)
-    return res
+    for name, df in models.items():
+        W.materialize(df, f"{out}/{name}", full_refresh=True)
+        W.materialize(df, f"{out}/{name}", changed=changed)
+        parts.append(W.read_stored(spark, f"{out}/{name}").groupBy(F.lit(name).alias("model"), F.col("stored_version").alias("version"), *TY).agg(
+            F.count("*").alias("rows")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def publish_warehouse_swap(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:

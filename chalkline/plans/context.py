@@ -22,6 +22,11 @@ DEFAULT_RULE_TEXT = {
     "absentee_categories.csv": R.ABSENTEE_CATEGORIES,
     "xwalk_subgroup_category_display_names.csv": R.SUBGROUP_CATEGORY_NAMES,
     "xwalk_subgroup_value_display_names.csv": R.SUBGROUP_VALUE_NAMES,
+    # Tables without general rules: a deployment that does not supply them has none.
+    "xwalk_discipline_behaviors.csv": "behavior_type,severity_order\n",
+    "xwalk_network_association_types.csv": "network_purpose,association_type,network_type\n",
+    "xwalk_student_assessment_subject.csv": "assessment_identifier,namespace,score_name,score_result,academic_subject\n",
+    "xwalk_student_programs.csv": "program_name,indicator_name,is_active,is_annual,is_ever\n",
 }
 
 
@@ -103,13 +108,10 @@ class Deployment:
         return df
 
     def rule_text(self, file_name: str) -> str:
-        """CSV text of a rule table: the deployment's stored file, else the built-in default."""
+        """CSV text of a rule table: the deployment's stored file, else the built-in default, else nothing."""
         if self._seed_text is None:
             self._seed_text = seed_texts(self.table("seed_files"))
-        text = self._seed_text.get(file_name, DEFAULT_RULE_TEXT.get(file_name))
-        if text is None:
-            raise KeyError(f"no rule table {file_name}")
-        return text
+        return self._seed_text.get(file_name, DEFAULT_RULE_TEXT.get(file_name, ""))
 
     def rule(self, file_name: str, on_duplicate: str = "error") -> DataFrame:
         """A rule table as a small typed DataFrame (for broadcast joins)."""

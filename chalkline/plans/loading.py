@@ -15,13 +15,13 @@ from chalkline.operators import landing as L
 from chalkline.operators.rules import small_rows
 from chalkline.plans.context import Deployment
 from chalkline.rules import REQUIRED_RESOURCES
-from chalkline.session import new_work_dir
+from chalkline.session import new_work_dir, store
 from chalkline.sinks import raw as RW
 from chalkline.sinks.landing import land_json, read_landed
 from chalkline.sources.tables import ENVELOPE_SCHEMA, RECORD_TABLES, table_path
 from chalkline.streaming.landing import start_raw_stream
 from chalkline.streaming.state import (
-    current_from_state, merge_state, pull_state, read_latest_state, start_current_state,
+    current_from_state, merge_into, pull_state, read_latest_state, start_current_state,
 )
 
 ATTENDANCE_RESOURCES = ("studentSchoolAttendanceEvents", "studentSectionAttendanceEvents")
@@ -126,7 +126,7 @@ def merge_new_pulls(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00
 
     The state before ``cutoff`` is staged and written; rows pulled at or
     after it are merged batch by batch (split at ``batch_bounds``), each merge
-    writing a new state version that the next one reads, and the last batch
+    writing new versions of the tenant-years it touches, and the last batch
     is merged twice to show that a repeated merge changes nothing.
     """
     dep = Deployment(spark, root)
@@ -135,13 +135,10 @@ def merge_new_pulls(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00
     dels = dep.table("delete_records").where(F.col("name").isin(list(ATTENDANCE_RESOURCES)))
     ts = F.col("pull_timestamp")
     edges = [F.lit(cutoff).cast("timestamp_ntz")] + [F.lit(b).cast("timestamp_ntz") for b in batch_bounds]
-    path = f"{out}/version=0"
-    pull_state(recs.where(ts < edges[0]), dels.where(ts < edges[0])).write.parquet(path)
+    merge_into(out, store(pull_state(recs.where(ts < edges[0]), dels.where(ts < edges[0])), "state-batch"))
     windows = [(edges[i], edges[i + 1] if i + 1 < len(edges) else None) for i in range(len(edges))]
     windows.append(windows[-1])
-    for i, (lo, hi) in enumerate(windows, start=1):
+    for lo, hi in windows:
         cond = (ts >= lo) & (ts < hi) if hi is not None else (ts >= lo)
-        state = merge_state(spark.read.parquet(path), recs.where(cond), dels.where(cond))
-        path = f"{out}/version={i}"
-        state.write.parquet(path)
-    return current_from_state(spark.read.parquet(path))
+        merge_into(out, store(pull_state(recs.where(cond), dels.where(cond)), "state-batch"))
+    return current_from_state(read_latest_state(spark, out))

@@ -140,7 +140,8 @@ def grade_level_ordinals(spark: SparkSession, root: str, dep: Deployment | None
 def special_ed_status(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Students in special education, active as of the date and within the school year."""
     dep = dep or Deployment(spark, root)
-    p = dep.current("student_records", "studentSpecialEducationProgramAssociations", RS.PROGRAM_ASSOCIATIONS)
+    dates = {"begin_date": (dep.params.special_ed_begin_field, "date"), "end_date": (dep.params.special_ed_end_field, "date")}
+    p = dep.current("student_records", "studentSpecialEducationProgramAssociations", {**RS.PROGRAM_ASSOCIATIONS, **dates})
     return S.special_ed_status(p, _d(dep.params.as_of), dep.params)
 
 

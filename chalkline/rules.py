@@ -227,6 +227,8 @@ class RuleParams:
     hispanic_latino_label: str = "Latinx"
     race_unknown_label: str = "Unknown"
     special_ed_excluded_programs: tuple[str, ...] = ()
+    special_ed_begin_field: str = "$.beginDate"
+    special_ed_end_field: str = "$.endDate"
     disabled_domains: tuple[str, ...] = ("Assessment",)
     disabled_programs: tuple[str, ...] = ()
     as_of: date = date(2025, 3, 1)

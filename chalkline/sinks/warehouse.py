@@ -1,25 +1,28 @@
 """Versioned model tables: materialize, publish as one switch, audit, expire.
 
 Parquet has no atomic multi-file update, so every write goes to a new version
-folder and a one-row-per-version pointer table says which version readers
-see.  A version is appended to the pointer only after all of its files are
+folder and a pointer table says which version readers see, of a warehouse as
+a whole or of each tenant-year of a model.  A version is appended to the pointer only after all of its files are
 written, which makes the switch atomic for readers and keeps the old version
 readable until then.  Nothing outside the new version folder is modified.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chalkline.operators.runlog import kept_runs
 from chalkline.session import path_exists
 
 TY = ["tenant_code", "api_year"]
 POINTER = "_published"
+MARKS = "tenant_code string, api_year int, version string, layout string"
 
 
 def _new_version() -> str:
@@ -47,26 +50,45 @@ def read_published(spark: SparkSession, root: str, model: str) -> DataFrame:
     return spark.read.parquet(f"{root}/version={v}/{model}")
 
 
-def materialize(df: DataFrame, root: str, model: str, changed: DataFrame | None = None,
-                full_refresh: bool = False) -> str:
-    """Store a model partitioned by tenant and year as a new published version.
+def read_stored(spark: SparkSession, root: str) -> DataFrame | None:
+    """A model as :func:`materialize` last stored it, each tenant-year in its newest version; None before the first.
 
-    With ``changed`` (tenant-years to rebuild) and no full refresh, the new
-    version holds the previous version's rows of every other tenant-year and
-    the new rows of the changed ones; a changed tenant-year without new rows
-    is thereby cleared.  ``changed`` has one row per tenant-year, so it is
-    broadcast.
+    The newest versions are one short text per tenant-year. As a filter on the folders they keep older
+    versions from being read. The column ``stored_version`` tells them.
+    """
+    if not path_exists(spark, f"{root}/{POINTER}"):
+        return None
+    marks = spark.read.schema(MARKS).parquet(f"{root}/{POINTER}")
+    newest = marks.groupBy(*TY).agg(F.max("version").alias("version")).where(F.col("tenant_code").isNotNull())
+    keys = [r[0] for r in newest.select(F.concat_ws("/", "version", "api_year", "tenant_code")).collect()]
+    layout = StructType.fromJson(json.loads(marks.agg(F.max_by("layout", "version")).first()[0]))
+    rows = spark.read.schema(layout.add("stored_version", "string")).parquet(f"{root}/data")
+    return rows.where(F.concat_ws("/", "stored_version", "api_year", "tenant_code").isin(keys))
+
+
+def materialize(df: DataFrame, root: str, changed: DataFrame | None = None, full_refresh: bool = False) -> str:
+    """Store a model by tenant and year, and return the version that was written.
+
+    With ``changed`` (tenant-years to rebuild) and no full refresh, only these are computed and
+    written; one without rows any more is thereby cleared. Versions are kept per tenant-year, so
+    all others stay as they are. Readers see the new rows once the pointer is written.
     """
     spark = df.sparkSession
-    prev = published_version(spark, root)
-    out = df
-    if not full_refresh and changed is not None and prev is not None:
-        ch = F.broadcast(changed.select(*TY).distinct())
-        old = spark.read.parquet(f"{root}/version={prev}/{model}")
-        out = old.join(ch, TY, "left_anti").unionByName(df.join(ch, TY, "left_semi"))
+    stored = read_stored(spark, root)
+    if full_refresh or changed is None or stored is None:
+        rebuilt = stored.select(*TY) if stored is not None else None
+    else:
+        rebuilt = changed.select(*TY).distinct()
+        df = df.join(rebuilt, TY, "left_semi")
     version = _new_version()
-    out.write.mode("errorifexists").partitionBy(*TY).parquet(f"{root}/version={version}/{model}")
-    _publish(spark, root, version)
+    out = f"{root}/data/stored_version={version}"
+    df.hint("rebalance", *TY).write.mode("errorifexists").partitionBy(*TY).parquet(out)
+    written = spark.read.schema(df.schema).parquet(out).select(*TY)
+    marks = (written if rebuilt is None else written.unionByName(rebuilt)).distinct()
+    # One row without a tenant keeps the layout of a model that has no rows.
+    marks = marks.unionByName(spark.range(1).select(*[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in TY]))
+    marks.select(*TY, F.lit(version).alias("version"), F.lit(df.schema.json()).alias("layout")).coalesce(1).write.mode(
+        "append").parquet(f"{root}/{POINTER}")
     return version
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.documents import jget, parse_document
 from chalkline.operators.current import KEY, ORDER_COLUMNS
+from chalkline.session import store
+from chalkline.sinks.warehouse import TY, materialize, read_stored
 from chalkline.sources.tables import ENVELOPE_SCHEMA
 
 STATE_COLUMNS = [*KEY, "best", "deleted_at"]
@@ -54,8 +56,12 @@ def pull_state(records: DataFrame, deletes: DataFrame) -> DataFrame:
 
 def merge_state(state: DataFrame, records: DataFrame, deletes: DataFrame) -> DataFrame:
     """State after merging new pulls and tombstones into a previous state."""
-    new = pull_state(records, deletes)
-    both = state.select(*STATE_COLUMNS).unionByName(new)
+    return merge_states(state, pull_state(records, deletes))
+
+
+def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Newest version and newest tombstone of each key in two states."""
+    both = old.select(*STATE_COLUMNS).unionByName(new.select(*STATE_COLUMNS))
     return both.groupBy(*KEY).agg(
         F.max_by("best", F.struct(*[F.col("best").getField(c) for c in ORDER_COLUMNS])).alias("best"),
         F.max("deleted_at").alias("deleted_at"),
@@ -81,10 +87,8 @@ def start_current_state(
 ):
     """Keep the state table of some resources up to date from two landing streams.
 
-    A streaming aggregation holds the state (checkpointed, so a restart
-    resumes without loss); each micro-batch writes the whole state as a new
-    table version named by the batch id, so a re-run batch rewrites its own
-    version and readers take the newest complete one.
+    Each micro-batch is merged into the stored state of its tenant-years. Merging a batch again
+    changes nothing, so a restart from the checkpoint neither loses nor repeats.
     """
     names = list(names)
 
@@ -94,35 +98,27 @@ def start_current_state(
             r = r.option("maxFilesPerTrigger", max_files_per_trigger)
         return r.parquet(stream_path(path)).where(F.col("name").isin(names))
 
-    state = state_of(_events(source(records_path), source(deletes_path)))
+    events = _events(source(records_path), source(deletes_path))
 
-    def write_version(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/version={batch_id:012d}")
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        merge_into(out_dir, store(state_of(batch), "state-batch"))
 
-    w = state.writeStream.outputMode("complete").foreachBatch(write_version).option("checkpointLocation", checkpoint)
+    w = events.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def list_versions(spark: SparkSession, out_dir: str) -> list[str]:
-    """Names of the ``version=`` folders under ``out_dir`` that hold a completed write."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    names = []
-    for st in fs.listStatus(path):
-        n = st.getPath().getName()
-        if n.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            names.append(n)
-    return sorted(names)
+def merge_into(out_dir: str, new: DataFrame) -> None:
+    """Merge the state of a batch into the stored one; only the tenant-years of the batch are read and written."""
+    touched = new.select(*TY).distinct()
+    old = read_stored(new.sparkSession, out_dir)
+    both = new if old is None else merge_states(old.join(touched, TY, "left_semi"), new)
+    materialize(both, out_dir, changed=touched)
 
 
 def read_latest_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest complete state version written by :func:`start_current_state`."""
-    versions = list_versions(spark, out_dir)
-    if not versions:
-        raise FileNotFoundError(f"no state version under {out_dir}")
-    return spark.read.parquet(f"{out_dir}/{versions[-1]}")
+    """The state as last written by :func:`merge_into`."""
+    state = read_stored(spark, out_dir)
+    if state is None:
+        raise FileNotFoundError(f"no state under {out_dir}")
+    return state.select(*STATE_COLUMNS)
