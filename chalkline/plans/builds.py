@@ -14,8 +14,19 @@ from chalkline.plans import attendance, edorg, outcomes, staging, students
 from chalkline.plans.context import Deployment, stage_current
 from chalkline.session import new_work_dir
 from chalkline.sinks import warehouse as W
+from chalkline.sources.crosswalk import write_accepted_crosswalks
 
 TY = ["tenant_code", "api_year"]
+# Models that a build stores just as the job of that name returns them.
+STAGING_JOBS = (
+    students.stage_students, students.union_programs, students.union_contacts, students.student_identifiers_wide,
+    students.student_indicators_wide, students.student_characteristic_flags, students.contact_points_wide,
+    edorg.course_identifiers_wide, edorg.course_level_flags, edorg.staff_identifiers_wide, staging.resolve_descriptors,
+)
+WAREHOUSE_JOBS = (
+    students.special_ed_status, students.program_flags, attendance.absence_bands, outcomes.most_severe_behavior,
+    outcomes.classify_participants, outcomes.normalize_assessment_scores, outcomes.normalize_objective_scores, outcomes.assessment_subjects,
+)
 
 
 def _summary(spark: SparkSession, root: str, version: str, models) -> DataFrame:
@@ -77,10 +88,12 @@ def warehouse_models(spark: SparkSession, root: str, dep: Deployment | None = No
         "build": {
             "school_days": attendance.school_days_of(dep),
             "valid_enrollments": attendance.valid_enrollments_of(dep),
-            "daily_attendance": attendance.daily_attendance_of(dep),
+            "classify_attendance_events": attendance.classified_events_of(dep),
+            "daily_attendance": attendance.daily_attendance(spark, root, dep),
             "score_letter_grades": outcomes.scored_grades_of(dep),
             "classify_discipline_actions": outcomes.classified_actions_of(dep),
             "student_subgroups": students.subgroups_of(dep),
+            **{job.__name__: job(spark, root, dep) for job in STAGING_JOBS},
         },
         "wh": {
             "dim_student": student_dim,
@@ -99,6 +112,7 @@ def warehouse_models(spark: SparkSession, root: str, dep: Deployment | None = No
             "unweighted_gpa": outcomes.O.unweighted_gpa(outcomes.final_grades_of(dep)),
             "discipline_summary": outcomes.O.discipline_summary(outcomes.classified_actions_of(dep)),
             "network_membership": edorg.network_membership(spark, root, dep),
+            **{job.__name__: job(spark, root, dep) for job in WAREHOUSE_JOBS},
         },
     }
 
@@ -112,10 +126,10 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "build")
     staged = stage_current(Deployment(spark, root), f"{out}/build/current_records")
     dep = Deployment(spark, root, staged=staged)
-    audits = []
+    write_accepted_crosswalks(spark, dep.table("seed_files"), f"{out}/rules")
     for layer, models in warehouse_models(spark, root, dep).items():
         for name, df in models.items():
-            audits.append(W.write_with_audit(df, f"{out}/{layer}/{name}", f"{out}/_audit", f"{layer}.{name}"))
+            W.write_with_audit(df, f"{out}/{layer}/{name}", f"{out}/_audit", f"{layer}.{name}")
     return spark.read.parquet(f"{out}/_audit")
 
 
@@ -128,9 +142,15 @@ def audit_build_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expire_old_runs(spark: SparkSession, root: str, dry_run: bool = False) -> DataFrame:
-    """Run-log rows kept by the retention window; the kept log is rewritten unless a dry run."""
+    """Run-log rows kept by the retention window; the kept log is rewritten unless a dry run.
+
+    The number of expired rows is stored beside it.
+    """
     dep = Deployment(spark, root)
     out = new_work_dir(spark, "run-log")
-    kept, _ = W.expire_runs(dep.table("run_log"), f"{out}/run_log", dep.params.retention_as_of,
+    kept, expired = W.expire_runs(dep.table("run_log"), f"{out}/run_log", dep.params.retention_as_of,
                             dep.params.retention_days, dry_run)
+    spark.range(1).select(
+        F.lit(dep.params.retention_as_of.isoformat(" ")).alias("as_of"), F.lit(dry_run).alias("dry_run"), F.lit(expired).alias("expired"),
+    ).write.parquet(f"{out}/expired")
     return kept if dry_run else spark.read.parquet(f"{out}/run_log")

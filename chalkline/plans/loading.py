@@ -27,7 +27,7 @@ from chalkline.streaming.state import (
 ATTENDANCE_RESOURCES = ("studentSchoolAttendanceEvents", "studentSectionAttendanceEvents")
 
 
-def land_json_files(spark: SparkSession, root: str, max_records_per_file: int = 500) -> DataFrame:
+def land_json_files(spark: SparkSession, root: str, max_records_per_file: int = 100_000) -> DataFrame:
     """Write outcome documents as JSON-lines files by tenant, year and resource, then read them back."""
     dep = Deployment(spark, root)
     out = new_work_dir(spark, "landing")

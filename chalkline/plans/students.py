@@ -154,9 +154,9 @@ def programs_of(dep: Deployment) -> DataFrame:
     return p.withColumn("program_type", mapping[F.col("name")])
 
 
-def union_programs(spark: SparkSession, root: str) -> DataFrame:
+def union_programs(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Program associations of all program resources in one table with a program type."""
-    p = programs_of(_dep(spark, root))
+    p = programs_of(dep or Deployment(spark, root))
     return p.select("tenant_code", "api_year", "name", "record_id", "program_type", "student_unique_id",
                     "program_name", "begin_date", "end_date")
 
@@ -176,9 +176,9 @@ def contacts_of(dep: Deployment) -> DataFrame:
     return S.pick_contacts(both)
 
 
-def union_contacts(spark: SparkSession, root: str) -> DataFrame:
+def union_contacts(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
     """Guardians from the parents and contacts resources as one current contact list."""
-    c = contacts_of(_dep(spark, root))
+    c = contacts_of(dep or Deployment(spark, root))
     return c.select(
         "tenant_code", "api_year", "contact_unique_id", F.col("name").alias("source"), "first_name", "last_surname",
         F.coalesce(F.size("emails"), F.lit(0)).cast("int").alias("emails_n"),

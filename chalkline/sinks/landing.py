@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A document that holds line breaks, or that could be taken for such a one, is written as a JSON string.
+QUOTE = '"'
 LANDED_SCHEMA = "value string, tenant_code string, api_year int, name string"
 
 
 def land_json(df: DataFrame, out_dir: str, max_records_per_file: int = 100_000) -> None:
     """Write each row's document ``v`` as one line under ``tenant_code=/api_year=/name=`` folders.
 
+    A document with line breaks becomes one line as a JSON string, which :func:`read_landed` undoes.
+
     ``maxRecordsPerFile`` caps every file, so a file always fits one task
     when it is read back whole.
     """
-    (df.select("tenant_code", "api_year", "name", "v").where(F.col("v").isNotNull())
+    listed = F.to_json(F.array("v"))
+    quoted = F.col("v").contains("\n") | F.col("v").startswith(QUOTE)
+    line = F.when(quoted, listed.substr(F.lit(2), F.length(listed) - 2)).otherwise(F.col("v"))
+    (df.where(F.col("v").isNotNull()).select("tenant_code", "api_year", "name", line.alias("v"))
        .write.mode("errorifexists")
        .partitionBy("tenant_code", "api_year", "name")
        .option("maxRecordsPerFile", max_records_per_file)
@@ -37,7 +44,8 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
         F.posexplode("lines").alias("_pos", "v"),
     )
     lines = lines.where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("v") == "")))
+    unquoted = F.from_json(F.concat(F.lit("["), "v", F.lit("]")), "array<string>")[0]
     return lines.select(
-        "filename", (F.col("_pos") + 1).cast("bigint").alias("file_row_number"),
-        "tenant_code", "api_year", "name", "v",
+        "filename", (F.col("_pos") + 1).cast("bigint").alias("file_row_number"), "tenant_code", "api_year", "name",
+        F.when(F.col("v").startswith(QUOTE), unquoted).otherwise(F.col("v")).alias("v"),
     )

@@ -96,6 +96,8 @@ def test_landing_round_trip(spark, scratch):
         env_row("grades", {"id": "1", "name": "Zoë d'Arc"}, row=1),          # repeated row
         env_row("grades", '{"id": "2", "note": "日本語 ✓"}', row=2),
         env_row("grades", '{"id": "3", "cut": "tr', row=3),                  # made-up truncated text
+        env_row("grades", '{"id": "5",\r\n "path": "a\\\\b\\n"}\n', row=4),            # line breaks between values
+        env_row("grades", '"made-up text, no object"', row=5),
         env_row("courses", {"id": "4"}, tenant="t2", row=1),
     ] + [env_row("grades", {"id": f"n{i}"}, row=10 + i) for i in range(7)]
     src = envelope(spark, rows)
