@@ -29,10 +29,12 @@ SYMBOLS = 29
 LANDMARKS = 256
 # Labelled documents of each class from which the machine learns, at most.
 SAMPLE_DOCUMENTS = 8000
-# Words that only toxic documents use and words of clean ones that the driver gets for training, at most.
+# Insults and other words of clean documents that the driver gets for training, at most.
 TOXIC_WORDS, CLEAN_WORDS = 3000, 60_000
 # Toxic documents in which a word must occur to be taken for an insult.
 LEAST_TOXIC = 3
+# So many times as large must be the share of toxic documents that use an insult as that of clean ones.
+LEAST_RATIO = 10
 # A document is called toxic from this score on.
 TOXIC_FROM = 0.7
 KEPT_WORDS = 500_000
@@ -193,7 +195,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> InsultMachine:
 
     Learns from at most SAMPLE_DOCUMENTS of each class, chosen by a hash of doc_id. Labels are for
     documents, so the insults among their words are found first: words that several toxic
-    documents use and no clean one does. Clean words that the machine finds most
+    documents use, and a far larger share of them than of the clean ones, so that a few clean
+    documents with an insult don't hide it. Clean words that the machine finds most
     toxic are added as counter-examples and it is trained again. Without labelled
     documents of both classes the machine calls nothing toxic.
     """
@@ -204,9 +207,12 @@ def learn(docs: DataFrame, labels: DataFrame) -> InsultMachine:
     sample = store(sample.select("toxic", "text"), "labelled-sample")
     used = sample.mapInPandas(_words_in, "toxic int, word string").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    used = store(used, "labelled-words")
-    insults = used.where((F.col("clean") == 0) & (F.col("toxic") >= LEAST_TOXIC)).orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS).toPandas()
-    clean = used.where("clean > 0")
+    n_toxic, n_docs = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    # One document more of each class uses the word and one doesn't, so that rare words need more than chance.
+    ratio = (F.col("toxic") + 1) / (n_toxic + 2) / ((F.col("clean") + 1) / (n_docs - n_toxic + 2))
+    used = store(used.withColumn("insult", ratio >= LEAST_RATIO), "labelled-words")
+    insults = used.where(F.col("insult") & (F.col("toxic") >= LEAST_TOXIC)).orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS).toPandas()
+    clean = used.where(~F.col("insult") & (F.col("clean") > 0))
     common = clean.orderBy(F.desc("clean"), "word").limit(1000).toPandas()
     others = clean.orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).toPandas()
     if insults.empty or common.empty:
@@ -214,7 +220,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> InsultMachine:
     against = pd.concat([common, others.head(TOXIC_WORDS)])
     for _ in range(2):
         both = pd.concat([insults, against])
-        machine = train(both.word.tolist(), (both.clean == 0).to_numpy(), np.where(both.clean == 0, both.toxic ** 2.0, both.clean ** 0.5))
+        machine = train(both.word.tolist(), both.insult.to_numpy(), np.where(both.insult, both.toxic ** 2.0, both.clean ** 0.5))
         hardest = others.iloc[np.argsort(-machine.decide(others.word.tolist()), kind="stable")[:TOXIC_WORDS]]
         against = pd.concat([against, hardest]).drop_duplicates("word")
 

@@ -153,3 +153,15 @@ def test_insults_are_learnt_and_known_again_with_other_letters(spark):
     assert (score[:3] > 0.5).all() and (score[3:] < 0.5).all()
     nothing = insults.learn(docs, labels.where("false"))
     assert insults.toxicity(docs, nothing).where("score >= 0.7").count() == 0
+
+
+def test_an_insult_that_a_clean_document_quotes_is_still_learnt(spark):
+    r = random.Random(4)
+    plain = ["".join(r.choices(["ta", "ri", "no", "ke", "su", "lo", "me"], k=r.randint(1, 4))) for _ in range(400)]
+    # Insults made up for the test. Document 1 is clean and quotes both.
+    rows = [(i, " ".join(r.choices(plain, k=30) + ([r.choice(["blaggard", "wuzzock"])] if i % 4 == 0 else ["blaggard", "wuzzock"] if i == 1 else [])), "s")
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    machine = insults.learn(docs, docs.select("doc_id", F.when(F.col("doc_id") % 4 == 0, 1).otherwise(0).alias("toxic")))
+    found = insults.toxicity(docs.where("doc_id <> 1"), machine).where(F.col("score") >= insults.TOXIC_FROM).collect()
+    assert {x.doc_id for x in found} == set(range(0, 400, 4))
