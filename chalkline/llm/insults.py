@@ -4,6 +4,7 @@ The kernel compares words by the letter triples that they share in order, with g
 at a discount, so an insult is still recognized with letters inserted, left out or
 replaced. The machine is trained on Nyström features of a set of landmark words. Its
 decision is a sum over the triples of a word, so it collapses to one weight per triple.
+A document is scored by its most toxic word and by how many and what share of its words are toxic.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ LEAST_RATIO = 10
 # A document is called toxic from this score on.
 TOXIC_FROM = 0.7
 KEPT_WORDS = 500_000
+# Decision values from which the words of a document are counted.
+LEVELS = (-0.5, 0.0, 0.5, 1.0)
+# Texts whose words are looked up at once.
+TEXTS = 100
 
 _GAPS = [(i, j, DECAY ** (j - 2)) for i, j in combinations(range(1, SPAN), 2)]
 
@@ -108,10 +113,11 @@ _decided: dict[str, dict[str, float]] = {}
 
 
 class InsultMachine:
-    """One weight per letter triple, and the line from decision values to scores."""
+    """One weight per letter triple, and the line from the measures of a document to its score."""
 
-    def __init__(self, weights: np.ndarray, offset: float, slope: float = 1.0, shift: float = 0.0):
-        self.weights, self.offset, self.slope, self.shift = weights, offset, slope, shift
+    def __init__(self, weights: np.ndarray, offset: float):
+        self.weights, self.offset = weights, offset
+        self.line, self.shift = np.zeros(1 + 2 * len(LEVELS)), -5.0
         self.name = hashlib.sha256(weights.tobytes()).hexdigest()
 
     def _kept(self) -> dict[str, float]:
@@ -131,18 +137,26 @@ class InsultMachine:
         np.maximum.at(out, of, value * _scale(codes) + self.offset)
         return out
 
-    def highest(self, texts: list[str]) -> np.ndarray:
-        """The highest decision value among the words of each text; that of an empty word if it has none."""
+    def measure(self, texts: list[str]) -> np.ndarray:
+        """A row per text: the highest decision value of its words, then the logarithms of number and percentage of words from each level on.
+
+        Repeated words count each time. Every text has an empty word besides its own.
+        """
         kept = self._kept()
-        sets = [{"", *words(t)} for t in texts]
-        if new := list(set().union(*sets).difference(kept)):
+        found = [["", *words(t)] for t in texts]
+        if new := list(set().union(*found).difference(kept)):
             for at in range(0, len(new), 20_000):
                 part = new[at:at + 20_000]
                 kept.update(zip(part, self.decide(part).tolist(), strict=True))
-        return np.array([max(map(kept.__getitem__, s)) for s in sets])
+        out = np.empty((len(texts), len(self.line)))
+        for k, f in enumerate(found):
+            values = np.fromiter(map(kept.__getitem__, f), float, len(f))
+            n = np.array([np.count_nonzero(values >= level) for level in LEVELS])
+            out[k] = values.max(), *np.log1p(n), *np.log1p(100 * n / len(f))
+        return out
 
-    def score(self, highest: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * highest + self.shift, -30, 30)))
+    def score(self, measures: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(measures @ self.line + self.shift, -30, 30)))
 
 
 def train(samples: list[str], toxic: np.ndarray, weight: np.ndarray, *, ridge: float = 1e-3, rounds: int = 30) -> InsultMachine:
@@ -185,9 +199,32 @@ def _words_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(found, columns=["toxic", "word"])
 
 
-def _highest_of(machine: InsultMachine, texts: pd.Series) -> np.ndarray:
-    parts = [machine.highest(texts.iloc[at:at + 200].tolist()) for at in range(0, len(texts), 200)]
-    return np.concatenate(parts) if parts else np.empty(0)
+def _measures_of(machine: InsultMachine, texts: pd.Series) -> np.ndarray:
+    parts = [machine.measure(texts.iloc[at:at + TEXTS].tolist()) for at in range(0, len(texts), TEXTS)]
+    return np.concatenate(parts) if parts else np.empty((0, len(machine.line)))
+
+
+def fit_line(measures: np.ndarray, toxic: np.ndarray, *, ridge: float = 1.0, rounds: int = 50) -> np.ndarray:
+    """Logistic regression: a weight per measure. None is negative, so more toxic words never lower a score."""
+    scale = measures.std(0)
+    used = scale > 1e-9
+    while True:
+        z = np.hstack([(measures[:, used] - measures[:, used].mean(0)) / scale[used], np.ones((len(measures), 1))])
+        penalty = np.eye(z.shape[1]) * ridge
+        penalty[-1, -1] = 1e-6
+        w = np.zeros(z.shape[1])
+        for _ in range(rounds):
+            p = 1 / (1 + np.exp(-np.clip(z @ w, -30, 30)))
+            step = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + penalty, z.T @ (p - toxic) + penalty @ w)
+            w = w - step
+            if np.abs(step).max() < 1e-8:
+                break
+        if (w[:-1] >= 0).all():
+            break
+        used[np.flatnonzero(used)[w[:-1].argmin()]] = False
+    line = np.zeros(len(scale))
+    line[used] = w[:-1] / scale[used]
+    return line
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> InsultMachine:
@@ -216,7 +253,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> InsultMachine:
     common = clean.orderBy(F.desc("clean"), "word").limit(1000).toPandas()
     others = clean.orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS).toPandas()
     if insults.empty or common.empty:
-        return InsultMachine(np.zeros(SYMBOLS ** 3), -1.0, 1.0, -5.0)
+        return InsultMachine(np.zeros(SYMBOLS ** 3), -1.0)
     against = pd.concat([common, others.head(TOXIC_WORDS)])
     for _ in range(2):
         both = pd.concat([insults, against])
@@ -224,14 +261,14 @@ def learn(docs: DataFrame, labels: DataFrame) -> InsultMachine:
         hardest = others.iloc[np.argsort(-machine.decide(others.word.tolist()), kind="stable")[:TOXIC_WORDS]]
         against = pd.concat([against, hardest]).drop_duplicates("word")
 
-    def values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch.toxic, "value": _highest_of(machine, batch.text)})
+            yield pd.DataFrame({"toxic": batch.toxic, "measures": list(_measures_of(machine, batch.text))})
 
-    seen = sample.mapInPandas(values, "toxic int, value double").toPandas()
-    cut = best_cut(seen.value.to_numpy(), seen.toxic.to_numpy() == 1)
-    machine.slope = 6.0
-    machine.shift = float(np.log(TOXIC_FROM / (1 - TOXIC_FROM)) - machine.slope * cut)
+    seen = sample.mapInPandas(measured, "toxic int, measures array<double>").toPandas()
+    measures, toxic = np.stack(seen.measures), seen.toxic.to_numpy() == 1
+    machine.line = fit_line(measures, toxic)
+    machine.shift = float(np.log(TOXIC_FROM / (1 - TOXIC_FROM)) - best_cut(measures @ machine.line, toxic))
     return machine
 
 
@@ -247,14 +284,14 @@ def best_cut(values: np.ndarray, toxic: np.ndarray) -> float:
 
 
 def toxicity(docs: DataFrame, machine: InsultMachine) -> DataFrame:
-    """Add ``score`` (0 to 1) to every row, for the most toxic word of its whole text.
+    """Add ``score`` (0 to 1) to every row, for the toxic words of its whole text.
 
     A null or empty text is scored like one without insults. An existing column of that name is replaced.
     """
 
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:
-        return pd.Series(machine.score(_highest_of(machine, text.fillna(""))))
+        return pd.Series(machine.score(_measures_of(machine, text.fillna(""))))
 
     return docs.withColumn("score", score(F.col("text")))
 

@@ -149,7 +149,7 @@ def test_insults_are_learnt_and_known_again_with_other_letters(spark):
     machine = insults.learn(docs, labels)
     scored = insults.toxicity(docs, machine).where(insults.held_out()).collect()
     assert all((s.score >= insults.TOXIC_FROM) == (s.doc_id % 4 == 0) for s in scored)
-    score = machine.score(machine.highest(["you bl-agg.ard", "w u z z o c k", "blagggard", "tari", ""]))
+    score = machine.score(machine.measure(["you bl-agg.ard", "w u z z o c k", "blagggard", "tari", ""]))
     assert (score[:3] > 0.5).all() and (score[3:] < 0.5).all()
     nothing = insults.learn(docs, labels.where("false"))
     assert insults.toxicity(docs, nothing).where("score >= 0.7").count() == 0
@@ -165,3 +165,16 @@ def test_an_insult_that_a_clean_document_quotes_is_still_learnt(spark):
     machine = insults.learn(docs, docs.select("doc_id", F.when(F.col("doc_id") % 4 == 0, 1).otherwise(0).alias("toxic")))
     found = insults.toxicity(docs.where("doc_id <> 1"), machine).where(F.col("score") >= insults.TOXIC_FROM).collect()
     assert {x.doc_id for x in found} == set(range(0, 400, 4))
+
+
+def test_one_chance_word_does_not_make_a_long_document_toxic(spark):
+    r = random.Random(6)
+    plain = ["".join(r.choices(["ta", "ri", "no", "ke", "su", "lo", "me"], k=r.randint(1, 4))) for _ in range(400)]
+    # Insults made up for the test. Toxic documents hold six; clean ones are long and every ninth holds one.
+    bad = ["blaggard", "wuzzock", "blaggwuz"]
+    rows = [(i, " ".join(r.choices(plain, k=60) + r.choices(bad, k=6) if i % 4 == 0 else r.choices(plain, k=300) + r.choices(bad, k=int(i % 9 == 0))), "s")
+            for i in range(600)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 4 == 0, 1).otherwise(0).alias("toxic")).where(~insults.held_out())
+    scored = insults.toxicity(docs, insults.learn(docs, labels)).where(insults.held_out()).collect()
+    assert all((x.score >= insults.TOXIC_FROM) == (x.doc_id % 4 == 0) for x in scored)
