@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -139,6 +140,14 @@ def test_licences_match_in_other_spelling_and_with_other_owners(spark):
     assert sorted((r.doc_id, r.line, r.licence) for r in found) == [(1, 0, "X"), (2, 2, "Y"), (5, 0, "Y")]
 
 
+def test_full_texts_of_long_licences_match_in_capitals_and_with_other_line_breaks(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    folder = Path(licences.__file__).parent / "licence_texts"
+    rows = [(i, (folder / f"{x}.txt").read_text().upper().replace("\n", "\r\n\r\n")) for i, x in enumerate(names)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).where("line = 0").collect()
+    assert {r.doc_id: r.licence for r in found} == dict(enumerate(names))
+
+
 def test_insults_are_learnt_and_known_again_with_other_letters(spark):
     r = random.Random(2)
     plain = ["".join(r.choices(["ta", "ri", "no", "ke", "su", "lo", "me"], k=r.randint(1, 4))) for _ in range(400)]
