@@ -29,10 +29,12 @@ HELD_HOSTS = 2000
 
 FURNITURE = set("nav header footer aside form noscript template button select textarea svg iframe object dialog menu canvas "
                 "audio video option datalist".split())
-FURNITURE_NAMES = set("ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent gdpr notice "
-                      "sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer masthead comment comments replies "
-                      "disqus newsletter subscribe signup share sharing social related recommended popup modal widget toolbar "
-                      "pagination".split())
+# Names that are as common for content, such as header or related, aren't here: what the host's pages share decides on those.
+FURNITURE_NAMES = set("ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent gdpr "
+                      "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments replies "
+                      "disqus newsletter subscribe signup share sharing recommended popup modal toolbar pagination".split())
+COMMENTS = {"comment", "comments"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 FURNITURE_ROLES = set("navigation banner contentinfo complementary search dialog alert form menu menubar toolbar".split())
 MAIN = {"article", "main"}
 BLOCKS = MAIN | FURNITURE | set(
@@ -62,18 +64,32 @@ class Node:
     pages: list[str] = field(default_factory=list)  # some different pages with text here
 
 
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """Tag and class names of an element, and whether it is page furniture."""
-    names, roles = [], set()
+def _label(tag: str, attributes: str, main: bool) -> tuple[str, bool]:
+    """Tag and class names of an element, and whether it is page furniture; ``main``: it is inside of the main element.
+
+    Ids are often made from titles, so only a whole id counts, and in the main element only that of comments.
+    There, class names too count only as a whole.
+    """
+    classes, ids, roles = [], set(), set()
     for m in _NAMES.finditer(attributes) if attributes else ():
         value = (m[2] or m[3] or m[4] or "").lower()
         if m[1].lower() == "role":
             roles.update(value.split())
+        elif m[1].lower() == "id":
+            ids.add(value.strip())
         else:
-            names += re.findall(r"[a-z]+", value)
-    exempt = {"html", "body"} | (set() if {"comment", "comments"} & {*names} else MAIN)
-    furniture = tag in FURNITURE or bool(roles & FURNITURE_ROLES) or tag not in exempt and not FURNITURE_NAMES.isdisjoint(names)
-    return ".".join([tag, *names]), furniture
+            classes += value.split()
+    words = re.findall(r"[a-z]+", " ".join(classes))
+    if tag in HEADINGS:
+        ids = set()
+    if tag in {"html", "body"}:
+        named = False
+    elif tag in MAIN:
+        named = not COMMENTS.isdisjoint(ids.union(classes))
+    else:
+        named = not FURNITURE_NAMES.isdisjoint(classes if main else words) or not (COMMENTS if main else FURNITURE_NAMES).isdisjoint(ids)
+    furniture = tag in FURNITURE and not (main and tag == "header") or bool(roles & FURNITURE_ROLES) or named
+    return ".".join([tag, *words, *sorted(re.sub(r"[^a-z]+", ".", i) for i in ids)]), furniture
 
 
 def read_page(source: str) -> tuple[Node, list[tuple[Node, str]]]:
@@ -134,7 +150,7 @@ def read_page(source: str) -> tuple[Node, list[tuple[Node, str]]]:
                 close(k)
             end_block()
         _, place, furniture, main = stack[-1]
-        label, own = _label(tag, m[4])
+        label, own = _label(tag, m[4], main)
         if tag in BLOCKS and not furniture and not own:
             below = next((c for c in place.children if c.label == label), None)
             if below is None:

@@ -16,6 +16,15 @@ def test_page_furniture_and_markup_are_left_out():
     assert wrappers.main_text(source, None) == "A & B\none two\nthree"
 
 
+def test_content_with_names_like_those_of_furniture_stays():
+    source = page(
+        "<article class='post comments-open'><header><h1>Title</h1></header><div class='post-header'><h2>Part</h2></div>"
+        "<section id='related-work'>Others</section><h2 id='social-history'>History</h2><div class='menu-prices'>Soup</div>"
+        "<div class='ad'>Buy</div><div class='comments'>first!</div></article>")
+    assert wrappers.main_text(source, None) == "Title\nPart\nOthers\nHistory\nSoup"
+    assert wrappers.main_text(page("<div class='site-footer'>Us</div><section id='related-work'>Others</section>"), None) == "Others"
+
+
 def test_text_that_is_the_same_on_all_pages_of_a_host_is_template(spark):
     rows = [(i, f"http://a.example/{i}", page(f"<div class=w><p>Story {i}</p></div><section>Read us daily</section>")) for i in range(8)]
     rows += [(20, "http://b.example/", page("<div class=w><p>Alone</p></div><section>Read us daily</section>"))]
