@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Their element trees are aligned by simple tree matching
-and merged into one tree per host. A place whose text is the same on all pages belongs to
-the template; a place whose text varies holds content. The text of a page is that of its
-content places, outside of elements that are page furniture by their tag, class or role.
+Pages of one host share a template. A text that many of them have at the same place belongs
+to it. The places of such texts form one tree per host, with which the element tree of each
+page is aligned by simple tree matching. The text of a page is what the template doesn't
+have, outside of elements that are page furniture by their tag, class or role.
 """
 
 from __future__ import annotations
@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 from chalkline.llm.common import store
 from chalkline.llm.hosts import url_host
 
-# Different pages on which a text must be the same to count as template.
-LEAST_PAGES = 5
-# Hosts whose trees a task holds before it passes them on.
+# Different pages on which a text must be the same to count as template, and their share of those with text at its place.
+LEAST_PAGES, PLACE_SHARE = 5, 1.0
+# Least share of all pages of the host. It bounds the host's tree, however many pages there are.
+HOST_SHARE = 0.01
+# Hosts whose trees a task holds.
 HELD_HOSTS = 2000
+# Stands for the page as a whole among its places.
+PAGE = "*"
 
 FURNITURE = set("nav header footer aside form noscript template button select textarea svg iframe object dialog menu canvas "
                 "audio video option datalist".split())
@@ -60,8 +64,7 @@ class Node:
     label: str
     children: list[Node] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
-    digest: str | None = None  # of the text, the same on all pages seen; empty once it has varied
-    pages: list[str] = field(default_factory=list)  # some different pages with text here
+    digests: set[int] = field(default_factory=set)  # of the template's texts here
 
 
 def _label(tag: str, attributes: str, main: bool) -> tuple[str, bool]:
@@ -89,7 +92,7 @@ def _label(tag: str, attributes: str, main: bool) -> tuple[str, bool]:
     else:
         named = not FURNITURE_NAMES.isdisjoint(classes if main else words) or not (COMMENTS if main else FURNITURE_NAMES).isdisjoint(ids)
     furniture = tag in FURNITURE and not (main and tag == "header") or bool(roles & FURNITURE_ROLES) or named
-    return ".".join([tag, *words, *sorted(re.sub(r"[^a-z]+", ".", i) for i in ids)]), furniture
+    return ".".join([tag, *words]), furniture
 
 
 def read_page(source: str) -> tuple[Node, list[tuple[Node, str]]]:
@@ -183,14 +186,12 @@ def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
 
 
 def merge(into: Node, other: Node) -> None:
-    """Align ``other`` with a host's tree and add what it has: matched places are compared, the rest inserted."""
+    """Align ``other`` with a host's tree and add what it has: texts of matched places are united, the rest inserted."""
     partner = {id(b): a for a, b in match(into, other)[1]}
 
     def add(b: Node) -> None:
         a = partner[id(b)]
-        if b.digest is not None:
-            a.digest = b.digest if a.digest in (None, b.digest) else ""
-            a.pages = sorted({*a.pages, *b.pages})[:LEAST_PAGES]
+        a.digests |= b.digests
         after = 0
         for c in b.children:
             if id(c) in partner:
@@ -203,76 +204,76 @@ def merge(into: Node, other: Node) -> None:
     add(other)
 
 
-def _digest(text: str) -> str:
-    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=12).hexdigest()
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
-def observe(source: str) -> Node:
-    """A page's tree with the digests of its texts."""
-    root, blocks = read_page(source)
-    page = _digest("\n".join(t for _, t in blocks))
-    for n in {id(n): n for n, _ in blocks}.values():
-        n.digest, n.pages = _digest("\n".join(n.texts)), [page]
-    return root
-
-
-def _pack(n: Node) -> list:
-    return [n.label, n.digest, n.pages, [_pack(c) for c in n.children]]
+def observe(source: str) -> tuple[int, list[tuple[str, int, float]]]:
+    """Digest of a page's text, and its places: path, digest of the text there, and how far down the page it is.
 
-
-def _unpack(x: list) -> Node:
-    return Node(x[0], [_unpack(c) for c in x[3]], digest=x[1], pages=x[2])
+    The first place is PAGE. Text outside of all elements has an empty path.
+    """
+    root, blocks = read_page(source)
+    paths = {id(root): ""}
+    todo = [root]
+    while todo:
+        n = todo.pop()
+        for c in n.children:
+            paths[id(c)] = f"{paths[id(n)]}/{c.label}"
+            todo.append(c)
+    nodes = [*{id(n): n for n, _ in blocks}.values()]
+    return _digest("\n".join(t for _, t in blocks)), [
+        (PAGE, 0, 0.0), *((paths[id(n)], _digest("\n".join(n.texts)), k / len(nodes)) for k, n in enumerate(nodes))]
 
 
 def _observe_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One tree per host of the pages that this task reads."""
-    trees: dict[str, Node] = {}
-
-    def held() -> pd.DataFrame:
-        return pd.DataFrame({"host": [*trees], "tree": [json.dumps(_pack(t)) for t in trees.values()]})
-
     for batch in batches:
-        for host, source in zip(batch.host, batch.html, strict=True):
-            tree = observe(source)
-            if host in trees:
-                merge(trees[host], tree)
-            else:
-                trees[host] = tree
-        if len(trees) > HELD_HOSTS:
-            yield held()
-            trees.clear()
-    if trees:
-        yield held()
-
-
-def _merge_trees(rows: pd.DataFrame) -> pd.DataFrame:
-    first, *rest = (_unpack(json.loads(t)) for t in sorted(rows.tree))
-    for other in rest:
-        merge(first, other)
-    return pd.DataFrame({"host": [rows.host.iloc[0]], "tree": [json.dumps(_pack(first))]})
+        seen = [observe(x) for x in batch.html]
+        yield pd.DataFrame({"host": batch.host.tolist(), "page": pd.Series([p for p, _ in seen], dtype="int64"), "places": [
+            [{"place": a, "digest": b, "at": c} for a, b, c in places] for _, places in seen]})
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """host and tree: the merged element tree of all pages of each host.
+    """host and tree: the places and digests of the texts that belong to the template of each host, in order.
 
-    A task sends one small tree per host, so a host with most of the pages is no larger a group than any other.
+    Texts are counted per host and place in all tasks, and only those of the template are brought together.
     """
     seen = pages.where(F.col("html").isNotNull()).select(url_host(F.col("url")).alias("host"), "html")
-    partial = seen.mapInPandas(_observe_pages, "host string, tree string")
-    return partial.groupBy("host").applyInPandas(_merge_trees, "host string, tree string")
+    observed = seen.mapInPandas(_observe_pages, "host string, page long, places array<struct<place string, digest long, at double>>")
+    texts = observed.dropDuplicates(["host", "page"]).select("host", F.inline("places"))
+    texts = store(texts.groupBy("host", "place", "digest").agg(F.count("*").alias("n"), F.avg("at").alias("at")), "place-texts")
+    frequent = texts.where((F.col("n") >= LEAST_PAGES) & (F.col("place") != PAGE))
+    of_place = texts.groupBy("host", "place").agg(F.sum("n").alias("of_place"))
+    of_host = texts.where(F.col("place") == PAGE).select("host", F.col("n").alias("of_host"))
+    template = frequent.join(of_host, "host").where(F.col("n") >= HOST_SHARE * F.col("of_host"))
+    template = template.join(of_place, ["host", "place"]).where(F.col("n") >= PLACE_SHARE * F.col("of_place"))
+    return template.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.struct("at", "place", "digest")))).alias("tree"))
+
+
+def wrapper_tree(template: str) -> Node:
+    """The tree of a host's template."""
+    root = Node("")
+    for text in reversed(json.loads(template)):  # what is new goes before its siblings
+        top = below = Node("")
+        for label in text["place"].split("/")[1:]:
+            below.children.append(child := Node(label))
+            below = child
+        below.digests.add(text["digest"])
+        merge(root, top)
+    return root
 
 
 def main_text(source: str | None, wrapper: Node | None) -> str:
-    """A page's content: the blocks whose place in the host's tree has text that varies."""
+    """A page's content: the blocks whose text the host's template doesn't have at their place."""
     if not source:
         return ""
     root, blocks = read_page(source)
-    constant = set()
+    template = set()
     if wrapper is not None:
         for a, b in match(wrapper, root)[1]:
-            if a.digest and len(a.pages) >= LEAST_PAGES:
-                constant.add(id(b))
-    return "\n".join(t for n, t in blocks if id(n) not in constant)
+            if a.digests and b.texts and _digest("\n".join(b.texts)) in a.digests:
+                template.add(id(b))
+    return "\n".join(t for n, t in blocks if id(n) not in template)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -293,7 +294,7 @@ def extract(pages: DataFrame) -> DataFrame:
                 if tree is not None and tree not in known:
                     if len(known) > HELD_HOSTS:
                         known.clear()
-                    known[tree] = _unpack(json.loads(tree))
+                    known[tree] = wrapper_tree(tree)
                 texts.append(main_text(source, known.get(tree)))
             yield pd.DataFrame({"page_id": batch.page_id, "url": batch.url.tolist(), "text": texts})
 

@@ -35,6 +35,16 @@ def test_text_that_is_the_same_on_all_pages_of_a_host_is_template(spark):
     assert found[21] == "" and found[22] == ""
 
 
+def test_ids_made_from_titles_do_not_make_a_tree_grow(spark):
+    def trees(n):
+        names = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(n)]
+        rows = [(f"http://a.example/{x}", page(f"<section>Read us daily</section><h2 id='history-of-{x}'>On {x}</h2>")) for x in names]
+        return [r.tree for r in wrappers.host_wrappers(spark.createDataFrame(rows, "url string, html string")).collect()]
+
+    few, many = trees(20), trees(200)
+    assert len(few) == len(many) == 1 and len(many[0]) < 1.5 * len(few[0])
+
+
 def test_partitions_without_pages_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.example/", page("<p>x</p>"))], "page_id long, url string, html string")
     assert [r.text for r in wrappers.extract(pages.repartition(5)).collect()] == ["x"]
