@@ -23,7 +23,7 @@ from chalkline.llm.common import store
 from chalkline.llm.hosts import url_host
 
 # Different pages on which a text must be the same to count as template, and their share of those with text at its place.
-LEAST_PAGES, PLACE_SHARE = 5, 1.0
+LEAST_PAGES, PLACE_SHARE = 5, 0.2
 # Least share of all pages of the host. It bounds the host's tree, however many pages there are.
 HOST_SHARE = 0.01
 # Hosts whose trees a task holds.

@@ -45,6 +45,13 @@ def test_ids_made_from_titles_do_not_make_a_tree_grow(spark):
     assert len(few) == len(many) == 1 and len(many[0]) < 1.5 * len(few[0])
 
 
+def test_a_notice_that_differs_on_some_pages_is_still_template(spark):
+    notice = {0: "Happy new year", 1: "Moved"}
+    rows = [(i, f"http://a.example/{i}", page(f"<div>{notice.get(i, 'Read us daily')}</div><p>Story {i}</p>")) for i in range(20)]
+    found = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{notice[i]}\nStory {i}" if i in notice else f"Story {i}" for i in range(20)}
+
+
 def test_partitions_without_pages_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.example/", page("<p>x</p>"))], "page_id long, url string, html string")
     assert [r.text for r in wrappers.extract(pages.repartition(5)).collect()] == ["x"]
