@@ -32,6 +32,13 @@ def parse_document(v: Column | str) -> Column:
     return F.when(only, F.try_variant_get(listed, "$[0]", "variant"))
 
 
+def quote_numbers(v: Column | str) -> Column:
+    """A JSON document with each number as a string, so that functions that read it keep its digits."""
+    # Control characters can't occur in a document, so they may mark the ends of numbers on the way.
+    marked = F.regexp_replace(_col(v), r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][-+.0-9eE]*+)', "$1\u0001$2\u0001")
+    return F.translate(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), "\u0001", '"')
+
+
 def jget(doc: Column | str, path: str, type_: str = "string") -> Column:
     """Typed value at a JSON path; null when missing or not castable."""
     return F.try_variant_get(_col(doc), path, type_)

@@ -121,7 +121,7 @@ def daily_attendance(
 
     Days and events are stacked and grouped once per student, school and
     date: the group keeps the day if it is an enrolled school day, and picks
-    the event of highest weight (ties: smallest code).  The stack is hash
+    the event of highest weight (ties: smallest code, none last).  The stack is hash
     partitioned by tenant, year, student and school, so this grouping, the
     per-student rates and the running window that follow need no further
     shuffle; no key holds more than one school year of days.
@@ -129,12 +129,12 @@ def daily_attendance(
     days = enrolled_days.select(
         *STUDENT_SCHOOL, "date", F.lit(True).alias("_day"),
         F.lit(None).cast("struct<code:string,is_absent:decimal(9,4),excusal_status:string>").alias("_ev"),
-        F.lit(None).cast("struct<w:decimal(10,4),code:string>").alias("_ord"),
+        F.lit(None).cast("struct<w:decimal(10,4),no_code:boolean,code:string>").alias("_ord"),
     )
     ev = classified_events.select(
         *STUDENT_SCHOOL, F.col("event_date").alias("date"), F.lit(False).alias("_day"),
         F.struct("code", F.col("is_absent").cast("decimal(9,4)").alias("is_absent"), "excusal_status").alias("_ev"),
-        F.struct((-F.col("is_absent")).cast("decimal(10,4)").alias("w"), F.col("code")).alias("_ord"),
+        F.struct((-F.col("is_absent")).cast("decimal(10,4)").alias("w"), F.col("code").isNull().alias("no_code"), F.col("code")).alias("_ord"),
     )
     stacked = days.unionByName(ev).repartition(*STUDENT_SCHOOL)
     g = stacked.groupBy(*STUDENT_SCHOOL, "date").agg(
@@ -157,6 +157,10 @@ def attendance_rates(daily: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("excusal_status") == "Excused", F.col("is_absent")).otherwise(zero)).alias("e"),
         F.sum(F.when(F.col("excusal_status") == "Unexcused", F.col("is_absent")).otherwise(zero)).alias("u"),
     )
+    return _rates(agg)
+
+
+def _rates(agg: DataFrame) -> DataFrame:
     attended = F.col("days_enrolled") - F.col("a")
     return agg.select(
         *STUDENT_SCHOOL,
@@ -169,6 +173,64 @@ def attendance_rates(daily: DataFrame) -> DataFrame:
     )
 
 
+def school_day_counts(days: DataFrame) -> DataFrame:
+    """One row per school: its first school day, and for each date from there on the school days so far."""
+    school_day = days.where("is_school_day").select(*TY, "school_id", "date").distinct()
+    w = Window.partitionBy(*TY, "school_id").orderBy("date")
+    steps = school_day.select(*TY, "school_id", "date", F.struct(
+        F.col("date"), F.row_number().over(w).alias("n"),
+        F.coalesce(F.datediff(F.lead("date").over(w), "date"), F.lit(1)).alias("dates")).alias("step"))
+    return steps.groupBy(*TY, "school_id").agg(
+        F.min("date").alias("first_day"),
+        F.flatten(F.transform(F.array_sort(F.collect_list("step")), lambda s: F.array_repeat(s["n"], s["dates"]))).alias("so_far"))
+
+
+def enrolled_spans(enrollments: DataFrame, days: DataFrame) -> DataFrame:
+    """One row per student and school: the spans of its enrollments, and the number of school days in them.
+
+    The school days of a span are the difference of two running counts, so no row per day is made.
+    A school's counts are one short list; a student has few enrollments at a school.
+    """
+    spans = enrollments.where(F.col("entry_date").isNotNull()).join(school_day_counts(days), [*TY, "school_id"])
+    end = F.coalesce("exit_date", F.date_add("first_day", F.size("so_far") - 1))
+    spans = spans.select(*STUDENT_SCHOOL, "first_day", "so_far", F.struct(F.col("entry_date").alias("start"), end.alias("end")).alias("span"))
+    grouped = spans.where("span.start <= span.end").groupBy(*STUDENT_SCHOOL).agg(
+        F.array_sort(F.collect_set("span")).alias("spans"), F.any_value("first_day").alias("first_day"), F.any_value("so_far").alias("so_far"))
+
+    def until(date: Column) -> Column:
+        """School days up to a date."""
+        place = F.least(F.datediff(date, F.col("first_day")) + 1, F.size("so_far"))
+        return F.when(place > 0, F.get("so_far", place - 1)).otherwise(0)
+
+    def add(total: Column, span: Column) -> Column:
+        # Days up to ``covered`` are counted already by the spans before, which start no later.
+        start = F.greatest(span["start"], F.date_add(total["covered"], 1))
+        more = F.when(span["end"] >= start, until(span["end"]) - until(F.date_sub(start, 1))).otherwise(0)
+        return F.struct(F.greatest(total["covered"], span["end"]).alias("covered"), (total["days"] + more).alias("days"))
+
+    none = F.struct(F.lit(None).cast("date").alias("covered"), F.lit(0).alias("days"))
+    return grouped.withColumn("days_enrolled", F.aggregate("spans", none, add)["days"].cast("long")).where("days_enrolled > 0")
+
+
+def rates_from_spans(enrollments: DataFrame, days: DataFrame, classified_events: DataFrame) -> DataFrame:
+    """:func:`attendance_rates` without daily rows: counted school days, less what the events of enrolled days weigh."""
+    spans = enrolled_spans(enrollments, days)
+    school_day = days.where("is_school_day").select(*TY, "school_id", "date").distinct()
+    absences = classified_events.where(F.col("is_absent") != 0).select(
+        *STUDENT_SCHOOL, F.col("event_date").alias("date"), "is_absent", "excusal_status", "code")
+    # The heaviest event of each day counts (ties: smallest code, none last). Events without weight change no sum.
+    order = F.struct(-F.col("is_absent"), F.col("code").isNull(), F.col("code"))
+    per_day = absences.groupBy(*STUDENT_SCHOOL, "date").agg(F.min_by(F.struct("is_absent", "excusal_status"), order).alias("event"))
+    per_day = per_day.join(school_day, [*TY, "school_id", "date"], "left_semi").join(spans.select(*STUDENT_SCHOOL, "spans"), STUDENT_SCHOOL)
+    inside = per_day.where(F.exists("spans", lambda s: F.col("date").between(s["start"], s["end"])))
+    absent, excusal = F.col("event.is_absent"), F.col("event.excusal_status")
+    sums = inside.groupBy(*STUDENT_SCHOOL).agg(
+        F.sum(absent).alias("a"), F.sum(F.when(excusal == "Excused", absent)).alias("e"), F.sum(F.when(excusal == "Unexcused", absent)).alias("u"))
+    zero = F.lit(0).cast("decimal(9,4)")
+    return _rates(spans.select(*STUDENT_SCHOOL, "days_enrolled").join(sums, STUDENT_SCHOOL, "left").withColumns(
+        {c: F.coalesce(c, zero) for c in ("a", "e", "u")}))
+
+
 def is_chronic(params: RuleParams = DEFAULT_PARAMS) -> Column:
     """Rate at or below the threshold with at least the minimum days."""
     return (F.col("days_enrolled") >= params.chronic_min_days) & (F.col("attendance_rate") <= params.chronic_threshold)

@@ -19,20 +19,23 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.documents import jget, parse_document
+from chalkline.functions.documents import jget, parse_document, quote_numbers
 
 KEY = ["tenant_code", "api_year", "name", "record_id"]
 ORDER_COLUMNS = ["pull_timestamp", "filename", "file_row_number"]
 
 # A field spec maps an output column to (JSON path, Spark type); the type
-# ``raw`` keeps a value's JSON text exactly as written (e.g. ``24.0``).
+# ``raw`` gives a value's JSON text, and ``number text`` one whose numbers are
+# strings, exactly as written (e.g. ``24.00``).
 FieldSpec = Mapping[str, tuple[str, str]]
 
 
 def _field(path: str, type_: str):
-    """A typed field of the parsed document; type ``raw`` keeps the JSON text as written."""
+    """A typed field of the parsed document, or its text."""
     if type_ == "raw":
         return F.get_json_object("v", path)
+    if type_ == "number text":
+        return F.get_json_object(quote_numbers("v"), path)
     return jget("doc", path, type_)
 
 

@@ -195,9 +195,9 @@ def union_programs(frames: dict[str, DataFrame], program_types: dict[str, str])
 
 
 def pick_contacts(contacts: DataFrame) -> DataFrame:
-    """One row per contact id; the later pulled record wins, ties go to ``contacts``."""
+    """One row per contact id; the later pulled record wins, ties go to ``contacts``, then to the greater record id."""
     c = contacts.withColumn("_pref", (F.col("name") == "contacts").cast("int"))
-    return last_per(c, [*TY, "contact_unique_id"], ["pull_timestamp", "_pref"]).drop("_pref")
+    return last_per(c, [*TY, "contact_unique_id"], ["pull_timestamp", "_pref", "record_id"]).drop("_pref")
 
 
 def contact_points(contacts: DataFrame, email_rows, phone_rows) -> DataFrame:

@@ -42,7 +42,10 @@ def daily_attendance_of(dep: Deployment) -> DataFrame:
 
 @per_deployment
 def rates_of(dep: Deployment) -> DataFrame:
-    return A.attendance_rates(daily_attendance_of(dep))
+    """Rates from the daily table where the deployment has stored it, else without any row per day."""
+    if dep.remembers(daily_attendance_of):
+        return A.attendance_rates(daily_attendance_of(dep))
+    return A.rates_from_spans(valid_enrollments_of(dep), school_days_of(dep), classified_events_of(dep))
 
 
 def school_days(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:

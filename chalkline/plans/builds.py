@@ -120,16 +120,17 @@ def warehouse_models(spark: SparkSession, root: str, dep: Deployment | None = No
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Run every staging, rule and warehouse model and store the build and warehouse layers.
 
-    Each model is written with an audit row (row count and outcome, observed
-    during the write).  Returns the audit rows of this build.
+    Independent models are written at the same time, each with an audit row (row count and
+    outcome, observed during the write).  Returns the audit rows of this build.
     """
     out = new_work_dir(spark, "build")
     staged = stage_current(Deployment(spark, root), f"{out}/build/current_records")
     dep = Deployment(spark, root, staged=staged)
     write_accepted_crosswalks(spark, dep.table("seed_files"), f"{out}/rules")
-    for layer, models in warehouse_models(spark, root, dep).items():
-        for name, df in models.items():
-            W.write_with_audit(df, f"{out}/{layer}/{name}", f"{out}/_audit", f"{layer}.{name}")
+    W.write_with_audit({
+        f"{layer}.{name}": (df, f"{out}/{layer}/{name}")
+        for layer, models in warehouse_models(spark, root, dep).items() for name, df in models.items()
+    }, f"{out}/_audit")
     return spark.read.parquet(f"{out}/_audit")
 
 

@@ -58,6 +58,7 @@ class Deployment:
         self._tables: dict[str, DataFrame] = {}
         self._tombstones: DataFrame | None = None
         self._memo: dict = {}
+        self._stored: set[str] = set()
         self._rules: dict[str, DataFrame] = {}
         self._seed_text: dict[str, str] | None = None
 
@@ -105,8 +106,13 @@ class Deployment:
     def remember(self, fn, df: DataFrame) -> DataFrame:
         """Give later callers of a per-deployment function this table instead of its plan."""
         self._memo[(fn.__module__, fn.__qualname__, ())] = df
+        self._stored.add(fn.__qualname__)
         return df
 
+    def remembers(self, fn) -> bool:
+        """Whether callers of a per-deployment function get a stored table."""
+        return fn.__qualname__ in self._stored
+
     def rule_text(self, file_name: str) -> str:
         """CSV text of a rule table: the deployment's stored file, else the built-in default, else nothing."""
         if self._seed_text is None:

@@ -146,7 +146,7 @@ def dim_program(spark: SparkSession, root: str, dep: Deployment | None = None) -
         "program_name": ("$.programName", "string"),
         "program_type": ("$.programTypeDescriptor", "string"),
         "plan_type": ("$.graduationPlanTypeDescriptor", "string"),
-        "credits": ("$.totalRequiredCredits", "raw"),
+        "credits": ("$.totalRequiredCredits", "number text"),
         "standard_id": ("$.learningStandardId", "string"),
         "description": ("$.description", "string"),
     })

@@ -3,21 +3,29 @@ and reports over the load/build run log and access grants."""
 
 from __future__ import annotations
 
+import json
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chalkline.functions.descriptors import split_descriptor
+from chalkline.functions.naming import snake_case_text
 from chalkline.operators import landing as L
 from chalkline.operators import resources as RS
 from chalkline.operators import runlog as RL
+from chalkline.operators import typed as TD
 from chalkline.operators.current import drop_deleted, last_per, latest_versions, tombstones
 from chalkline.operators.rules import small_rows
 from chalkline.plans.context import Deployment
 from chalkline.rules import PROGRAM_RESOURCES, REQUIRED_RESOURCES
-from chalkline.session import new_work_dir
+from chalkline.session import new_work_dir, path_exists, run_together
+from chalkline.sinks import warehouse as W
 from chalkline.sources.crosswalk import write_accepted_crosswalks
 from chalkline.sources.tables import ENVELOPE_TABLES, RECORD_TABLES
 
+TY = ["tenant_code", "api_year"]
 GROWING_TABLES = ("student_records", "attendance_records", "outcome_records", "delete_records")
 
 
@@ -46,16 +54,49 @@ def latest_records(spark: SparkSession, root: str, dep: Deployment | None = None
     )
 
 
+def stage_typed_tables(current: DataFrame, out_dir: str, changed: DataFrame | None = None) -> None:
+    """Store one typed table per resource under ``out_dir``, with the fields of its documents as columns.
+
+    ``current`` has all current records with their text. With ``changed`` (tenant-years) only theirs are
+    written, and the others stay as stored. New fields appear without any setting. If a stored column
+    gets another type, its resource is written anew as a whole. Fields that no document has any more
+    stay as empty columns until tables are stored without ``changed``.
+    """
+    spark, types = current.sparkSession, f"{out_dir}/_types"
+    known, new = {}, current
+    if changed is not None and path_exists(spark, types):
+        stored = spark.read.schema("name string, fields string, run string").parquet(types)
+        known = {r["name"]: StructType.fromJson(json.loads(r["fields"])) for r in small_rows(
+            stored.groupBy("name").agg(F.max_by("fields", "run").alias("fields")))}
+        new = current.join(changed.select(*TY).distinct(), TY, "left_semi")
+    fields = dict(known)
+    for name, found in TD.document_types(new).items():
+        fields[name] = TD.merge_types(known[name], found) if name in known else found
+
+    def write(name: str) -> None:
+        table = TD.typed_columns(current.where(F.col("name") == name), fields[name])
+        keeps = name in known and TD.columns(known[name]).items() <= TD.columns(fields[name]).items()
+        W.materialize(table, f"{out_dir}/{snake_case_text(name)}", changed=changed if keeps else None)
+
+    run_together(spark, [partial(write, name) for name in fields])
+    spark.createDataFrame([(n, t.json()) for n, t in fields.items()], "name string, fields string").withColumn(
+        "run", F.lit(W.new_version())).coalesce(1).write.mode("append").parquet(types)
+
+
 def stage_current_records(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
-    """Current state of every record of every resource, with its number of landed versions."""
+    """Current state of every record of every resource, with its number of landed versions.
+
+    The records are stored, and again as one typed table per resource.
+    """
     dep = dep or Deployment(spark, root)
     raw = L.union_tables(_frames(dep, RECORD_TABLES))
-    latest = latest_versions(raw, count_versions=True)
-    cur = drop_deleted(latest, tombstones(dep.table("delete_records")))
-    return cur.select(
-        "tenant_code", "api_year", "name", "record_id", "pull_timestamp",
-        F.col("versions").cast("bigint").alias("versions"),
-    )
+    latest = latest_versions(raw, count_versions=True, keep_text=True)
+    current = drop_deleted(latest, dep.tombstones()).withColumn("versions", F.col("versions").cast("bigint"))
+    out = new_work_dir(spark, "staged")
+    current.write.partitionBy("name").parquet(f"{out}/current_records")
+    current = spark.read.schema(current.schema).parquet(f"{out}/current_records")
+    stage_typed_tables(current, f"{out}/typed")
+    return current.select("tenant_code", "api_year", "name", "record_id", "pull_timestamp", "versions")
 
 
 def route_records(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:

@@ -216,7 +216,7 @@ def fact_student_contact(spark: SparkSession, root: str, dep: Deployment | None
                     {**link, "contact_unique_id": ("$.contactReference.contactUniqueId", "string")})
     links = p.unionByName(c).withColumn("_pref", (F.col("name") == "studentContactAssociations").cast("int"))
     keys = [*STUDENT, "contact_unique_id"]
-    links = last_per(links.where(F.col("contact_unique_id").isNotNull()), keys, ["pull_timestamp", "_pref"])
+    links = last_per(links.where(F.col("contact_unique_id").isNotNull()), keys, ["pull_timestamp", "_pref", "record_id"])
     points = contact_points_of(dep)
     wanted = [c for c in ("email_home", "phone_mobile")]
     points = points.select("tenant_code", "api_year", "contact_unique_id",

@@ -52,6 +52,9 @@ Community Service,100,false,false,false,false
 In School Suspension,200,false,true,false,false
 Out of School Suspension,201,true,false,false,false
 Expulsion,300,false,false,true,false
+Expulsion with Services,301,false,false,true,false
+Expulsion under Guns Free School Act,302,false,false,true,false
+Expulsion under Guns Free School Act with Services,303,false,false,true,false
 """
 
 # Letter grades (lower-case, trimmed): GPA points, exclusion, D/F flag, display order.
@@ -141,6 +144,7 @@ grade_level,Ninth grade,9
 grade_level,Tenth grade,10
 grade_level,Eleventh grade,11
 grade_level,Twelfth grade,12
+grade_level,Grade 13,13
 race_ethnicity,American Indian - Alaska Native,Native American
 race_ethnicity,Black - African American,Black
 race_ethnicity,Latinx,Latinx

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 # Settings every chalkline job relies on; callers may add their own.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -67,6 +73,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/chalkline/{purpose}-{uuid.uuid4().hex}"
 
 
+def run_together(spark: SparkSession, jobs: list[Callable[[], T]], at_once: int = 8) -> list[T]:
+    """Results of independent jobs that share the cluster. All of them end before a failure is raised."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [r.result() for r in running]
+
+
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to a new folder under the checkpoint root and read it back."""
     path = new_work_dir(df.sparkSession, purpose)

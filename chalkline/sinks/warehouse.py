@@ -12,20 +12,21 @@ from __future__ import annotations
 import json
 import time
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkline.operators.runlog import kept_runs
-from chalkline.session import path_exists
+from chalkline.session import path_exists, run_together
 
 TY = ["tenant_code", "api_year"]
 POINTER = "_published"
 MARKS = "tenant_code string, api_year int, version string, layout string"
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return f"{int(time.time() * 1000):013d}"
 
 
@@ -50,6 +51,14 @@ def read_published(spark: SparkSession, root: str, model: str) -> DataFrame:
     return spark.read.parquet(f"{root}/version={v}/{model}")
 
 
+def stored_layout(spark: SparkSession, root: str) -> StructType | None:
+    """Columns of a model as last stored; None before the first time."""
+    if not path_exists(spark, f"{root}/{POINTER}"):
+        return None
+    marks = spark.read.schema(MARKS).parquet(f"{root}/{POINTER}")
+    return StructType.fromJson(json.loads(marks.agg(F.max_by("layout", "version")).first()[0]))
+
+
 def read_stored(spark: SparkSession, root: str) -> DataFrame | None:
     """A model as :func:`materialize` last stored it, each tenant-year in its newest version; None before the first.
 
@@ -61,8 +70,7 @@ def read_stored(spark: SparkSession, root: str) -> DataFrame | None:
     marks = spark.read.schema(MARKS).parquet(f"{root}/{POINTER}")
     newest = marks.groupBy(*TY).agg(F.max("version").alias("version")).where(F.col("tenant_code").isNotNull())
     keys = [r[0] for r in newest.select(F.concat_ws("/", "version", "api_year", "tenant_code")).collect()]
-    layout = StructType.fromJson(json.loads(marks.agg(F.max_by("layout", "version")).first()[0]))
-    rows = spark.read.schema(layout.add("stored_version", "string")).parquet(f"{root}/data")
+    rows = spark.read.schema(stored_layout(spark, root).add("stored_version", "string")).parquet(f"{root}/data")
     return rows.where(F.concat_ws("/", "stored_version", "api_year", "tenant_code").isin(keys))
 
 
@@ -80,7 +88,7 @@ def materialize(df: DataFrame, root: str, changed: DataFrame | None = None, full
     else:
         rebuilt = changed.select(*TY).distinct()
         df = df.join(rebuilt, TY, "left_semi")
-    version = _new_version()
+    version = new_version()
     out = f"{root}/data/stored_version={version}"
     df.hint("rebalance", *TY).write.mode("errorifexists").partitionBy(*TY).parquet(out)
     written = spark.read.schema(df.schema).parquet(out).select(*TY)
@@ -99,7 +107,7 @@ def publish_swap(spark: SparkSession, models: dict[str, DataFrame], root: str) -
     pointer row is appended after the last model is written.  The session's
     temporary views are switched to the new version at the same moment.
     """
-    version = _new_version()
+    version = new_version()
     for name, df in models.items():
         df.write.mode("errorifexists").parquet(f"{root}/version={version}/{name}")
     _publish(spark, root, version)
@@ -108,12 +116,10 @@ def publish_swap(spark: SparkSession, models: dict[str, DataFrame], root: str) -
     return version
 
 
-def write_with_audit(df: DataFrame, path: str, audit_path: str, model: str, target: str = "prod") -> DataFrame:
-    """Write a model and append one audit row with its row count and outcome.
+def audited_write(df: DataFrame, path: str, model: str, target: str = "prod") -> tuple[DataFrame, Exception | None]:
+    """Write a model; return its audit row (row count and outcome) and what went wrong, if anything.
 
-    The count is observed while writing (``Observation``), so the model is
-    computed once.  The audit table is written for the ``prod`` target only.
-    A failure is raised again once it is on record.
+    The count is observed while writing (``Observation``), so the model is computed once.
     """
     spark = df.sparkSession
     obs = Observation(f"audit_{model}")
@@ -124,16 +130,28 @@ def write_with_audit(df: DataFrame, path: str, audit_path: str, model: str, targ
         rows = obs.get["rows"]
     except Exception as e:
         status, failure = "failed", e
-    audit = spark.range(1).select(
+    return spark.range(1).select(
         F.lit(model).alias("model"), F.lit(target).alias("target"), F.lit(status).alias("status"),
         F.lit(rows).cast("bigint").alias("rows"),
         F.lit(started.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("started_at"),
         F.lit(datetime.now().strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("finished_at"),
-    )
+    ), failure
+
+
+def write_with_audit(models: dict[str, tuple[DataFrame, str]], audit_path: str, target: str = "prod") -> DataFrame:
+    """Write independent models (name: frame and path) together, and append an audit row for each.
+
+    The audit table is written for the ``prod`` target only. A failure is raised again once it is on
+    record and the other models are written.
+    """
+    spark = next(iter(models.values()))[0].sparkSession
+    done = run_together(spark, [partial(audited_write, df, path, name, target) for name, (df, path) in models.items()])
+    audit = reduce(DataFrame.unionByName, [row for row, _ in done])
     if target == "prod":
-        audit.write.mode("append").parquet(audit_path)
-    if failure is not None:
-        raise failure
+        audit.coalesce(1).write.mode("append").parquet(audit_path)
+    for _, failure in done:
+        if failure is not None:
+            raise failure
     return audit
 
 

@@ -20,8 +20,10 @@ def test_daily_attendance_is_stored_and_read_by_later_models(spark, data_root):
 def test_failed_model_is_on_record_and_fails_the_build(spark, scratch):
     broken = spark.range(3).select(F.raise_error(F.lit("made up for the test")).alias("x"))
     with pytest.raises(Exception, match="made up"):
-        write_with_audit(broken, f"{scratch}/m", f"{scratch}/audit", "m")
-    assert [(r.model, r.status) for r in spark.read.parquet(f"{scratch}/audit").collect()] == [("m", "failed")]
+        write_with_audit({"m": (broken, f"{scratch}/m"), "n": (spark.range(4), f"{scratch}/n")}, f"{scratch}/audit")
+    audit = spark.read.parquet(f"{scratch}/audit").collect()
+    assert sorted((r.model, r.status, r.rows) for r in audit) == [("m", "failed", None), ("n", "success", 4)]
+    assert spark.read.parquet(f"{scratch}/n").count() == 4
 
 
 def test_disabled_program_leaves_no_records(spark, data_root):
