@@ -26,7 +26,8 @@ def parse_document(v: Column | str) -> Column:
     element of a list: what follows the object then makes the list invalid or longer.
     """
     v = _col(v)
-    braces = F.regexp(v, F.lit(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"))
+    trimmed = F.btrim(v, F.lit(" \t\r\n"))
+    braces = trimmed.startswith("{") & trimmed.endswith("}")
     listed = F.when(braces, F.try_parse_json(F.concat(F.lit("["), v, F.lit("]"))))
     only = F.try_variant_get(listed, "$[1]", "variant").isNull()
     return F.when(only, F.try_variant_get(listed, "$[0]", "variant"))

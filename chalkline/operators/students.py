@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import school_year_bounds
@@ -21,6 +21,9 @@ def one_per_student(df: DataFrame) -> DataFrame:
     return last_per(df.where(F.col("student_unique_id").isNotNull()), STUDENT, ["pull_timestamp", "record_id"])
 
 
+CATEGORIES = ["all_students", "gender", "grade_level", "race_ethnicity", "lep_code"]
+
+
 def race_ethnicity(assoc: DataFrame, params: RuleParams = DEFAULT_PARAMS) -> DataFrame:
     """One label per student from the race list and the Hispanic/Latino flag.
 
@@ -41,8 +44,8 @@ def race_ethnicity(assoc: DataFrame, params: RuleParams = DEFAULT_PARAMS) -> Dat
     return d.withColumn("race_ethnicity", label)
 
 
-def subgroups(assoc: DataFrame, school_assoc: DataFrame, params: RuleParams = DEFAULT_PARAMS) -> DataFrame:
-    """One row per student and demographic category, including all students.
+def demographics(assoc: DataFrame, school_assoc: DataFrame, params: RuleParams = DEFAULT_PARAMS) -> DataFrame:
+    """One row per student with the value of each demographic category.
 
     The grade level is that of the student's current school association with
     the latest entry date (ties: greater record id).
@@ -52,17 +55,23 @@ def subgroups(assoc: DataFrame, school_assoc: DataFrame, params: RuleParams = DE
         school_assoc.select(*STUDENT, "entry_date", "record_id", code_of("grade_descriptor").alias("grade_level")),
         STUDENT, ["entry_date", "record_id"],
     ).select(*STUDENT, "grade_level")
-    base = assoc.select(
-        *STUDENT, code_of("sex_descriptor").alias("gender"), code_of("lep_descriptor").alias("lep_code")
+    return assoc.select(
+        *STUDENT, F.lit("all_students").alias("all_students"), code_of("sex_descriptor").alias("gender"), code_of("lep_descriptor").alias("lep_code")
     ).join(re, STUDENT, "left").join(grade, STUDENT, "left")
-    cats = ["gender", "grade_level", "race_ethnicity", "lep_code"]
-    pairs = F.array(
-        F.struct(F.lit("all_students").alias("c"), F.lit("all_students").alias("v")),
-        *[F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in cats],
-    )
-    return base.select(*STUDENT, F.inline(pairs)).withColumnsRenamed(
-        {"c": "subgroup_category", "v": "subgroup_value"}
-    )
+
+
+def subgroups(students: DataFrame) -> DataFrame:
+    """One row per student and demographic category, from one row per student."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("subgroup_category"), F.col(c).alias("subgroup_value")) for c in CATEGORIES])
+    return students.select(*STUDENT, F.inline(pairs))
+
+
+def per_subgroup(students: DataFrame, /, **figures: Column) -> DataFrame:
+    """Figures of each tenant-year's subgroups, from one row per student with its demographics."""
+    sets = students.groupingSets([[*TY, c] for c in CATEGORIES], *TY, *CATEGORIES)
+    grouped = sets.agg(*[figure.alias(name) for name, figure in figures.items()], *[F.grouping(c).alias(f"{c}_left_out") for c in CATEGORIES])
+    category = F.coalesce(*[F.when(F.col(f"{c}_left_out") == 0, F.lit(c)) for c in CATEGORIES])
+    return grouped.select(*TY, category.alias("subgroup_category"), F.coalesce(*CATEGORIES).alias("subgroup_value"), *figures)
 
 
 def label_subgroups(groups: DataFrame, category_names: DataFrame, value_names: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.keys import surrogate_key
 from chalkline.operators import runlog as RL
 from chalkline.plans import attendance, edorg, outcomes, staging, students
 from chalkline.plans.context import Deployment, stage_current
@@ -82,8 +81,6 @@ def publish_warehouse_swap(spark: SparkSession, root: str, dep: Deployment | Non
 def warehouse_models(spark: SparkSession, root: str, dep: Deployment | None = None) -> dict[str, dict[str, DataFrame]]:
     """Every staging, rule and warehouse model, by layer."""
     dep = dep or Deployment(spark, root)
-    student_dim = students.dim_student(spark, root, dep)
-    student_dim = student_dim.withColumn("k_student", surrogate_key("tenant_code", "api_year", "student_unique_id"))
     return {
         "build": {
             "school_days": attendance.school_days_of(dep),
@@ -96,7 +93,7 @@ def warehouse_models(spark: SparkSession, root: str, dep: Deployment | None = No
             **{job.__name__: job(spark, root, dep) for job in STAGING_JOBS},
         },
         "wh": {
-            "dim_student": student_dim,
+            "dim_student": students.student_dimension_of(dep),
             "dim_school": edorg.dim_school(spark, root, dep),
             "dim_calendar_date": edorg.dim_calendar_date(spark, root, dep),
             "dim_section": edorg.dim_section(spark, root, dep),

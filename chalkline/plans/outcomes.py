@@ -9,7 +9,8 @@ from chalkline.functions.descriptors import code_of
 from chalkline.operators import outcomes as O
 from chalkline.operators import resources as RS
 from chalkline.plans.context import Deployment, per_deployment
-from chalkline.plans.students import subgroups_of
+from chalkline.operators.students import per_subgroup
+from chalkline.plans.students import demographics_of
 
 STUDENT = ["tenant_code", "api_year", "student_unique_id"]
 
@@ -52,11 +53,8 @@ def gpa_by_subgroup(spark: SparkSession, root: str, dep: Deployment | None = Non
     """Mean GPA and share of students with a D or F, for all students and each subgroup."""
     dep = dep or Deployment(spark, root)
     gpa = O.unweighted_gpa(final_grades_of(dep))
-    j = gpa.join(subgroups_of(dep), STUDENT)
-    g = j.groupBy("tenant_code", "api_year", "subgroup_category", "subgroup_value").agg(
-        F.count("*").alias("students"), F.avg("gpa").alias("mean_gpa"),
-        F.count_if(F.col("dorf_grades") > 0).alias("dorf_students"),
-    )
+    g = per_subgroup(gpa.join(demographics_of(dep), STUDENT), students=F.count("*"), mean_gpa=F.avg("gpa"),
+                     dorf_students=F.count_if(F.col("dorf_grades") > 0))
     return g.withColumn("dorf_rate", F.lit(100.0) * F.col("dorf_students") / F.col("students"))
 
 
@@ -109,17 +107,11 @@ def suspension_rate_by_subgroup(spark: SparkSession, root: str, dep: Deployment
     """Share of students with an out-of-school or in-school suspension, per subgroup."""
     dep = dep or Deployment(spark, root)
     s = O.discipline_summary(classified_actions_of(dep)).select(*STUDENT, "oss_actions", "iss_actions")
-    j = subgroups_of(dep).join(s, STUDENT, "left")
+    j = demographics_of(dep).join(s, STUDENT, "left")
     oss = F.coalesce(F.col("oss_actions"), F.lit(0)) > 0
     iss = F.coalesce(F.col("iss_actions"), F.lit(0)) > 0
-    # One subgroup row per student and category, one summary row per student:
-    # plain counts are distinct counts here.
-    g = j.groupBy("tenant_code", "api_year", "subgroup_category", "subgroup_value").agg(
-        F.count("*").alias("students"),
-        F.count_if(oss).alias("oss_students"),
-        F.count_if(iss).alias("iss_students"),
-        F.count_if(oss | iss).alias("_susp"),
-    )
+    # One row per student on both sides: plain counts are distinct counts here.
+    g = per_subgroup(j, students=F.count("*"), oss_students=F.count_if(oss), iss_students=F.count_if(iss), _susp=F.count_if(oss | iss))
     return g.select(
         "tenant_code", "api_year", "subgroup_category", "subgroup_value", "students", "oss_students",
         "iss_students", (F.lit(100.0) * F.col("_susp") / F.col("students")).alias("suspended_rate"),

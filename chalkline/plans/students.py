@@ -17,6 +17,7 @@ from chalkline.operators.current import last_per
 from chalkline.plans.attendance import rates_of, valid_enrollments_of
 from chalkline.plans.context import Deployment, per_deployment
 from chalkline.rules import PROGRAM_RESOURCES
+from chalkline.session import store
 
 STUDENT = ["tenant_code", "api_year", "student_unique_id"]
 
@@ -41,9 +42,14 @@ def school_assoc_of(dep: Deployment) -> DataFrame:
     return dep.current("student_records", "studentSchoolAssociations", RS.SCHOOL_ASSOCIATIONS)
 
 
+@per_deployment
+def demographics_of(dep: Deployment) -> DataFrame:
+    return S.demographics(seoa_of(dep), school_assoc_of(dep), dep.params)
+
+
 @per_deployment
 def subgroups_of(dep: Deployment) -> DataFrame:
-    return S.subgroups(seoa_of(dep), school_assoc_of(dep), dep.params)
+    return S.subgroups(demographics_of(dep))
 
 
 def stage_students(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
@@ -270,32 +276,32 @@ def chronic_absence_by_subgroup(spark: SparkSession, root: str, dep: Deployment
     dep = dep or Deployment(spark, root)
     c = A.chronic_absence(rates_of(dep), dep.params).where("is_eligible")
     per_student = c.groupBy(*STUDENT).agg(F.bool_or("is_chronic").alias("chronic"))
-    j = per_student.join(subgroups_of(dep), STUDENT)
-    g = j.groupBy("tenant_code", "api_year", "subgroup_category", "subgroup_value").agg(
-        F.count("*").alias("students"), F.count_if("chronic").alias("chronic")
-    )
+    g = S.per_subgroup(per_student.join(demographics_of(dep), STUDENT), students=F.count("*"), chronic=F.count_if("chronic"))
     return g.withColumn("chronic_rate", F.lit(100.0) * F.col("chronic") / F.col("students"))
 
 
 def dim_student(spark: SparkSession, root: str, dep: Deployment | None = None) -> DataFrame:
-    """One row per student and school year with names, demographics, identifiers, flags and grade."""
-    dep = dep or Deployment(spark, root)
-    base = stage_students(spark, root, dep).select(*STUDENT, "first_name", "last_surname", "birth_date")
-    re = S.race_ethnicity(seoa_of(dep), dep.params).select(*STUDENT, "race_ethnicity")
+    """One row per student and school year with names, demographics, identifiers, flags and grade.
+
+    The dimension is stored with its surrogate key ``k_student``.
+    """
+    return store(student_dimension_of(dep or Deployment(spark, root)), "dim-student").drop("k_student")
+
+
+@per_deployment
+def student_dimension_of(dep: Deployment) -> DataFrame:
+    """The student dimension with its surrogate key."""
+    base = stage_students(dep.spark, dep.root, dep).select(*STUDENT, "first_name", "last_surname", "birth_date")
     flags = characteristic_flags_of(dep)
     flag_cols = [c for c in ("is_econ_disadv", "is_homeless")]
     flags = flags.select(*STUDENT, *[F.col(c) if c in flags.columns else F.lit(False).alias(c) for c in flag_cols])
     ids = identifiers_of(dep)
     ids = ids.select(*STUDENT, F.col("state_student_id") if "state_student_id" in ids.columns
                      else F.lit(None).cast("string").alias("state_student_id"))
-    sg = subgroups_of(dep).where(F.col("subgroup_category").isin("gender", "lep_code", "grade_level"))
-    sg = sg.groupBy(*STUDENT).pivot("subgroup_category", ["gender", "lep_code", "grade_level"]).agg(
-        F.first("subgroup_value")
-    )
-    out = (base.join(re, STUDENT, "left").join(flags, STUDENT, "left").join(ids, STUDENT, "left")
-           .join(sg, STUDENT, "left").join(grade_levels_of(dep), "grade_level", "left"))
+    out = (base.join(demographics_of(dep), STUDENT, "left").join(flags, STUDENT, "left").join(ids, STUDENT, "left")
+           .join(grade_levels_of(dep), "grade_level", "left"))
     return out.select(
-        *STUDENT, "first_name", "last_surname", "birth_date", "gender", "race_ethnicity", "lep_code",
+        surrogate_key(*STUDENT).alias("k_student"), *STUDENT, "first_name", "last_surname", "birth_date", "gender", "race_ethnicity", "lep_code",
         "grade_level", "grade_level_integer", "state_student_id",
         *[F.coalesce(c, F.lit(False)).alias(c) for c in flag_cols],
     )

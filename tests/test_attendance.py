@@ -70,7 +70,8 @@ def test_two_events_one_day_highest_weight_wins(spark):
     enr = enrollments(spark, [("s1", 1, START, None)])
     evs = events(spark, [("s1", 1, START, ED + "Tardy"), ("s1", 1, START, ED + "Excused Absence"),
                          ("s1", 1, START + timedelta(days=1), ED + "Tardy"),
-                         ("s1", 1, START + timedelta(days=1), ED + "Early departure")])
+                         ("s1", 1, START + timedelta(days=1), ED + "Early departure"),
+                         ("s1", 1, START + timedelta(days=1), None)])  # an event without a code comes last
     daily = A.daily_attendance(A.enrolled_school_days(enr, days), evs)
     got = rows_of(daily.where(F.col("date") <= START + timedelta(days=1)), ["date", "code", "is_absent", "excusal_status"])
     assert got == [(START, "Excused Absence", 1.0, "Excused"), (START + timedelta(days=1), "Early departure", 0.0, None)]
