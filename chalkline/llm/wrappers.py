@@ -1,8 +1,9 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. A text that many of them have at the same place belongs
-to it. The places of such texts form one tree per host, with which the element tree of each
-page is aligned by simple tree matching. The text of a page is what the template doesn't
+Pages of one host share a template. A text that most of them have at the same place belongs
+to it; what varies there is content. The places of such texts form one tree per host, with which
+the element tree of each page is aligned by simple tree matching. Repeated siblings are one place,
+whose texts are judged one by one. The text of a page is what the template doesn't
 have, outside of elements that are page furniture by their tag, class or role.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
@@ -22,14 +24,17 @@ from pyspark.sql import functions as F
 from chalkline.llm.common import store
 from chalkline.llm.hosts import url_host
 
-# Different pages on which a text must be the same to count as template, and their share of those with text at its place.
-LEAST_PAGES, PLACE_SHARE = 5, 0.2
+# Different pages that a text must be on to count as template, and their share of those with text at its place.
+# Reports that fewer pages of a host carry are content, as are those of a host with few pages.
+LEAST_PAGES, PLACE_SHARE = 5, 0.5
 # Least share of all pages of the host. It bounds the host's tree, however many pages there are.
 HOST_SHARE = 0.01
 # Hosts whose trees a task holds.
 HELD_HOSTS = 2000
-# Stands for the page as a whole among its places.
-PAGE = "*"
+# Elements below this level are part of the place above them.
+DEEPEST = 100
+# Stands for the page as a whole among its places, and for all texts of a place.
+PAGE, ANY = "*", 0
 
 FURNITURE = set("nav header footer aside form noscript template button select textarea svg iframe object dialog menu canvas "
                 "audio video option datalist".split())
@@ -63,7 +68,6 @@ class Node:
 
     label: str
     children: list[Node] = field(default_factory=list)
-    texts: list[str] = field(default_factory=list)
     digests: set[int] = field(default_factory=set)  # of the template's texts here
 
 
@@ -112,12 +116,18 @@ def read_page(source: str) -> tuple[Node, list[tuple[Node, str]]]:
                 blocks.append((stack[-1][1], text, stack[-1][3]))
             parts.clear()
 
+    opened: Counter[str] = Counter()
+
     def close(at: int) -> None:
-        if any(x[0] in BLOCKS for x in stack[at:]):
+        closed = [x[0] for x in stack[at:]]
+        if not BLOCKS.isdisjoint(closed):
             end_block()
+        opened.subtract(closed)
         del stack[at:]
 
     def find(tags: set[str], beyond: set[str]) -> int:
+        if not any(opened[t] for t in tags):  # keeps the work in proportion to the page, however deep it is
+            return 0
         for k in range(len(stack) - 1, 0, -1):
             if stack[k][0] in tags:
                 return k
@@ -154,17 +164,16 @@ def read_page(source: str) -> tuple[Node, list[tuple[Node, str]]]:
             end_block()
         _, place, furniture, main = stack[-1]
         label, own = _label(tag, m[4], main)
-        if tag in BLOCKS and not furniture and not own:
+        if tag in BLOCKS and not furniture and not own and len(stack) <= DEEPEST:
             below = next((c for c in place.children if c.label == label), None)
             if below is None:
                 place.children.append(below := Node(label))
             place = below
+        opened[tag] += 1
         stack.append((tag, place, furniture or own, main or tag in MAIN))
     end_block()
     inside = any(b[2] for b in blocks)
     found = [(n, t) for n, t, main in blocks if main or not inside]
-    for n, t in found:
-        n.texts.append(t)
     return root, found
 
 
@@ -209,9 +218,9 @@ def _digest(text: str) -> int:
 
 
 def observe(source: str) -> tuple[int, list[tuple[str, int, float]]]:
-    """Digest of a page's text, and its places: path, digest of the text there, and how far down the page it is.
+    """Digest of a page's text, and its places: path, digest of each text there, and how far down the page it is.
 
-    The first place is PAGE. Text outside of all elements has an empty path.
+    The first place is PAGE. Each place has the digest ANY as well. Text outside of all elements has an empty path.
     """
     root, blocks = read_page(source)
     paths = {id(root): ""}
@@ -221,9 +230,11 @@ def observe(source: str) -> tuple[int, list[tuple[str, int, float]]]:
         for c in n.children:
             paths[id(c)] = f"{paths[id(n)]}/{c.label}"
             todo.append(c)
-    nodes = [*{id(n): n for n, _ in blocks}.values()]
-    return _digest("\n".join(t for _, t in blocks)), [
-        (PAGE, 0, 0.0), *((paths[id(n)], _digest("\n".join(n.texts)), k / len(nodes)) for k, n in enumerate(nodes))]
+    places: dict[tuple[str, int], float] = {(PAGE, ANY): 0.0}
+    for k, (n, t) in enumerate(blocks):
+        places.setdefault((paths[id(n)], ANY), k / len(blocks))
+        places.setdefault((paths[id(n)], _digest(t)), k / len(blocks))
+    return _digest("\n".join(t for _, t in blocks)), [(*place, at) for place, at in places.items()]
 
 
 def _observe_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -242,11 +253,11 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     observed = seen.mapInPandas(_observe_pages, "host string, page long, places array<struct<place string, digest long, at double>>")
     texts = observed.dropDuplicates(["host", "page"]).select("host", F.inline("places"))
     texts = store(texts.groupBy("host", "place", "digest").agg(F.count("*").alias("n"), F.avg("at").alias("at")), "place-texts")
-    frequent = texts.where((F.col("n") >= LEAST_PAGES) & (F.col("place") != PAGE))
-    of_place = texts.groupBy("host", "place").agg(F.sum("n").alias("of_place"))
+    frequent = texts.where((F.col("n") >= LEAST_PAGES) & (F.col("digest") != ANY))
+    of_place = texts.where(F.col("digest") == ANY).select("host", "place", F.col("n").alias("of_place"))
     of_host = texts.where(F.col("place") == PAGE).select("host", F.col("n").alias("of_host"))
     template = frequent.join(of_host, "host").where(F.col("n") >= HOST_SHARE * F.col("of_host"))
-    template = template.join(of_place, ["host", "place"]).where(F.col("n") >= PLACE_SHARE * F.col("of_place"))
+    template = template.join(of_place, ["host", "place"]).where(F.col("n") > PLACE_SHARE * F.col("of_place"))
     return template.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.struct("at", "place", "digest")))).alias("tree"))
 
 
@@ -268,12 +279,8 @@ def main_text(source: str | None, wrapper: Node | None) -> str:
     if not source:
         return ""
     root, blocks = read_page(source)
-    template = set()
-    if wrapper is not None:
-        for a, b in match(wrapper, root)[1]:
-            if a.digests and b.texts and _digest("\n".join(b.texts)) in a.digests:
-                template.add(id(b))
-    return "\n".join(t for n, t in blocks if id(n) not in template)
+    template = {id(b): a.digests for a, b in match(wrapper, root)[1] if a.digests} if wrapper is not None else {}
+    return "\n".join(t for n, t in blocks if id(n) not in template or _digest(t) not in template[id(n)])
 
 
 def extract(pages: DataFrame) -> DataFrame:

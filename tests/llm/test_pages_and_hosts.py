@@ -1,5 +1,7 @@
 """Main-text extraction and URL filtering on small pages made up for the tests."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from chalkline.llm import fixity, hosts, wrappers
@@ -52,6 +54,31 @@ def test_a_notice_that_differs_on_some_pages_is_still_template(spark):
     assert found == {i: f"{notice[i]}\nStory {i}" if i in notice else f"Story {i}" for i in range(20)}
 
 
+def texts_of(spark, pages):
+    rows = [(i, f"http://a.example/{i}", source) for i, source in enumerate(pages)]
+    return {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_a_report_that_some_pages_share_is_content(spark):
+    found = texts_of(spark, [page(f"<h1>Headline {i}</h1><p>{'The same report' if i < 6 else f'Report {i}'}</p><p>Read us daily</p>") for i in range(16)])
+    assert found == {i: f"Headline {i}\n{'The same report' if i < 6 else f'Report {i}'}" for i in range(16)}
+
+
+def test_a_constant_paragraph_between_varying_ones_is_template(spark):
+    found = texts_of(spark, [page(f"<div><p>One {i}</p><p>Subscribe to the letter</p><p>Two {i}</p></div>") for i in range(12)])
+    assert found == {i: f"One {i}\nTwo {i}" for i in range(12)}
+
+
+def test_deep_pages_take_time_in_proportion(spark):
+    def deep(i, levels):
+        return page("<div>" * levels + f"Story {i}" + "</div>" * levels + "<p>Read us daily</p>" + "</b>" * levels)
+
+    assert texts_of(spark, [deep(i, 1500) for i in range(8)]) == {i: f"Story {i}" for i in range(8)}
+    started = time.process_time()
+    assert wrappers.main_text(deep(1, 50_000), None) == "Story 1\nRead us daily"
+    assert time.process_time() - started < 10
+
+
 def test_partitions_without_pages_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.example/", page("<p>x</p>"))], "page_id long, url string, html string")
     assert [r.text for r in wrappers.extract(pages.repartition(5)).collect()] == ["x"]
