@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a training corpus.
 
 Each stage takes (spark, documents, folder of the stored tables) and returns a table that is
-written before the next stage reads it. All but the last return the columns of documents.
+written before the next stage reads it. All but the last return the columns of documents, whatever
+their names. Stages need the columns doc_id, text and source; a null text counts as empty. Rows that
+repeat a doc_id, or have none, are documents of their own. Empty tables give empty ones.
 """
 
 from __future__ import annotations
@@ -13,40 +15,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm import bpe, insults, mixing, naming, shingles
-from chalkline.llm.common import ascii_lower, documents, store
+from chalkline.llm.common import documents, store
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row whole, as ``row``, with a doc_id of its own, its text and its source.
+
+    Ids that repeat or are missing are replaced by new numbers, which are stored, as a second reading could number rows otherwise.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "source")
+    unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    return rows if unclear.isEmpty() else store(rows.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity machine, trained on the stored labels, does not reject."""
-    scored = insults.toxicity(docs.withColumnRenamed("score", "own_score"), insults.learn_from_stored_labels(spark, root))
-    return scored.where(F.col("score") < insults.TOXIC_FROM).drop("score").withColumnRenamed("own_score", "score")
+    """Documents that the toxicity machine, trained on the stored labels, does not reject. Empty ones stay."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return insults.toxicity(rows, insults.learn_from_stored_labels(spark, root)).where(F.col("score") < insults.TOXIC_FROM).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    found = store(naming.find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text")), "kept")
-    text = F.sha2(ascii_lower(F.coalesce("text", F.lit(""))), 256)
-    kept = docs.join(found, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (text == F.col("kept_text")), "left_semi")
-    # Rows that repeat both id and text can't be told apart by them.
-    rows = docs.groupBy("doc_id").count().where("count > 1")
-    return kept.withColumn("kept_text", text).dropDuplicates(["doc_id", "kept_text"]).drop("kept_text") if rows.limit(1).count() else kept
+    """One document of each group of equal texts: the one with the largest doc_id. All empty texts are one group."""
+    rows = _keyed(docs)
+    kept = store(naming.find_copies(rows.select("doc_id", "text")).where("kept").select("doc_id"), "kept")
+    return rows.join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each component of similar documents: the one with the smallest doc_id."""
-    found = shingles.link_documents(docs)
-    return docs.join(store(found.where("component_id <> doc_id").select("doc_id"), "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each component of similar documents: the one with the smallest doc_id. Texts without words stay."""
+    rows = _keyed(docs)
+    others = store(shingles.link_documents(rows.select("doc_id", "text")).where("component_id <> doc_id").select("doc_id"), "near-copies")
+    return rows.join(others, "doc_id", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
-    times = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("times").alias("mixed_times")).where("mixed_times > 0")
-    taken = docs.join(store(times, "mixed"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return taken.withColumn("mixed_times", F.explode(F.sequence(F.lit(1), F.col("mixed_times")))).select(docs.columns)
+    """Documents as often as the mix takes them. Those without words add nothing and go; a null source is one source."""
+    rows = _keyed(docs)
+    times = store(mixing.mix_sources(rows.select("doc_id", "text", "source")).where("times > 0").select("doc_id", "times"), "mixed")
+    return rows.join(times, "doc_id").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each document, with their number and the digest of what they decode to."""
+    """Token ids of each row, with their number and the digest of what they decode to. An empty text has none."""
     coded = bpe.encode(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
     return coded.select(
         "doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
