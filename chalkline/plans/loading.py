@@ -15,7 +15,7 @@ from chalkline.operators import landing as L
 from chalkline.operators.rules import small_rows
 from chalkline.plans.context import Deployment
 from chalkline.rules import REQUIRED_RESOURCES
-from chalkline.session import new_work_dir, store
+from chalkline.session import new_work_dir
 from chalkline.sinks import raw as RW
 from chalkline.sinks.landing import land_json, read_landed
 from chalkline.sources.tables import ENVELOPE_SCHEMA, RECORD_TABLES, table_path
@@ -135,10 +135,10 @@ def merge_new_pulls(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00
     dels = dep.table("delete_records").where(F.col("name").isin(list(ATTENDANCE_RESOURCES)))
     ts = F.col("pull_timestamp")
     edges = [F.lit(cutoff).cast("timestamp_ntz")] + [F.lit(b).cast("timestamp_ntz") for b in batch_bounds]
-    merge_into(out, store(pull_state(recs.where(ts < edges[0]), dels.where(ts < edges[0])), "state-batch"))
+    merge_into(out, pull_state(recs.where(ts < edges[0]), dels.where(ts < edges[0])))
     windows = [(edges[i], edges[i + 1] if i + 1 < len(edges) else None) for i in range(len(edges))]
     windows.append(windows[-1])
     for lo, hi in windows:
         cond = (ts >= lo) & (ts < hi) if hi is not None else (ts >= lo)
-        merge_into(out, store(pull_state(recs.where(cond), dels.where(cond)), "state-batch"))
+        merge_into(out, pull_state(recs.where(cond), dels.where(cond)))
     return current_from_state(read_latest_state(spark, out))

@@ -49,6 +49,27 @@ def append_new_rows(df: DataFrame, path: str, partition_by: list[str], key: list
     return df
 
 
+def append_files(df: DataFrame, path: str, manifest: str, partition_by: list[str]) -> None:
+    """Append rows of landed files once each, comparing them only with stored rows of the same files.
+
+    ``manifest`` lists the files that may have rows under ``path``. It is written before the rows, so that a
+    batch that stopped halfway is compared when it comes again. Files that are new need no comparison at all.
+    """
+    spark = df.sparkSession
+    df = df.dropDuplicates(KEY)
+    files = df.select("filename").distinct()
+    if path_exists(spark, manifest):
+        known = spark.read.schema("filename string").parquet(manifest)
+        again = files.join(known, "filename", "left_semi")
+        if path_exists(spark, path) and not again.isEmpty():
+            places = df.join(again, "filename", "left_semi").select(*partition_by).distinct()
+            stored = read_partitioned(spark, path, len(partition_by)).join(places, partition_by, "left_semi").join(again, "filename", "left_semi")
+            df = df.join(stored.select(*KEY), KEY, "left_anti")
+        files = files.join(known, "filename", "left_anti")
+    files.coalesce(1).write.mode("append").parquet(manifest)
+    df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def write_quarantine(bad: DataFrame, path: str) -> None:
     """Append invalid documents, with their source file and row, to a side table."""
     append_new_rows(bad, path, ["source_table"], ["source_table", *KEY])

@@ -62,18 +62,27 @@ def stored_layout(spark: SparkSession, root: str) -> StructType | None:
 def read_stored(spark: SparkSession, root: str) -> DataFrame | None:
     """A model as :func:`materialize` last stored it, each tenant-year in its newest version; None before the first.
 
-    The newest versions are one short text per tenant-year. As a filter on the folders they keep older
-    versions from being read. The column ``stored_version`` tells them.
+    The newest versions are one short text per tenant-year. Only folders of versions that hold one of them
+    are listed, and a filter keeps older tenant-years in these from being read. The column ``stored_version`` tells them.
     """
     if not path_exists(spark, f"{root}/{POINTER}"):
         return None
     marks = spark.read.schema(MARKS).parquet(f"{root}/{POINTER}")
     newest = marks.groupBy(*TY).agg(F.max("version").alias("version")).where(F.col("tenant_code").isNotNull())
     keys = [r[0] for r in newest.select(F.concat_ws("/", "version", "api_year", "tenant_code")).collect()]
-    rows = spark.read.schema(stored_layout(spark, root).add("stored_version", "string")).parquet(f"{root}/data")
+    rows = spark.read.schema(stored_layout(spark, root).add("stored_version", "string")).option("basePath", f"{root}/data").parquet(
+        *sorted({f"{root}/data/stored_version={k.split('/')[0]}" for k in keys} or {f"{root}/data"}))
     return rows.where(F.concat_ws("/", "stored_version", "api_year", "tenant_code").isin(keys))
 
 
+def superseded_versions(spark: SparkSession, root: str) -> list[str]:
+    """Versions of a model that no reader of its newest state needs: what an expiry may delete, oldest first."""
+    marks = spark.read.schema(MARKS).parquet(f"{root}/{POINTER}")
+    live = marks.where(F.col("tenant_code").isNotNull()).groupBy(*TY).agg(F.max("version").alias("version")).select("version")
+    newest = marks.agg(F.max("version").alias("version"))
+    return [r[0] for r in marks.select("version").distinct().join(live.union(newest), "version", "left_anti").orderBy("version").collect()]
+
+
 def materialize(df: DataFrame, root: str, changed: DataFrame | None = None, full_refresh: bool = False) -> str:
     """Store a model by tenant and year, and return the version that was written.
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.documents import jget, parse_document
 from chalkline.operators.current import KEY, ORDER_COLUMNS
-from chalkline.session import store
-from chalkline.sinks.warehouse import TY, materialize, read_stored
+from chalkline.sinks import log
 from chalkline.sources.tables import ENVELOPE_SCHEMA
 
 STATE_COLUMNS = [*KEY, "best", "deleted_at"]
+# Batches that readers merge before they are folded into one.
+COMPACT_AFTER = 50
 
 
 def _events(records: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -61,8 +62,12 @@ def merge_state(state: DataFrame, records: DataFrame, deletes: DataFrame) -> Dat
 
 def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
     """Newest version and newest tombstone of each key in two states."""
-    both = old.select(*STATE_COLUMNS).unionByName(new.select(*STATE_COLUMNS))
-    return both.groupBy(*KEY).agg(
+    return newest_state(old.select(*STATE_COLUMNS).unionByName(new.select(*STATE_COLUMNS)))
+
+
+def newest_state(rows: DataFrame) -> DataFrame:
+    """One state row per key from any number of them."""
+    return rows.groupBy(*KEY).agg(
         F.max_by("best", F.struct(*[F.col("best").getField(c) for c in ORDER_COLUMNS])).alias("best"),
         F.max("deleted_at").alias("deleted_at"),
     )
@@ -87,8 +92,7 @@ def start_current_state(
 ):
     """Keep the state table of some resources up to date from two landing streams.
 
-    Each micro-batch is merged into the stored state of its tenant-years. Merging a batch again
-    changes nothing, so a restart from the checkpoint neither loses nor repeats.
+    Each micro-batch adds its own state to a log. Adding a batch again changes nothing, so a restart from the checkpoint neither loses nor repeats.
     """
     names = list(names)
 
@@ -101,7 +105,7 @@ def start_current_state(
     events = _events(source(records_path), source(deletes_path))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(out_dir, store(state_of(batch), "state-batch"))
+        merge_into(out_dir, state_of(batch))
 
     w = events.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -109,16 +113,19 @@ def start_current_state(
 
 
 def merge_into(out_dir: str, new: DataFrame) -> None:
-    """Merge the state of a batch into the stored one; only the tenant-years of the batch are read and written."""
-    touched = new.select(*TY).distinct()
-    old = read_stored(new.sparkSession, out_dir)
-    both = new if old is None else merge_states(old.join(touched, TY, "left_semi"), new)
-    materialize(both, out_dir, changed=touched)
+    """Add the state of a batch. Only the batch is written; readers merge it with what is there.
+
+    Once COMPACT_AFTER batches have come, they are folded into one. Adding a batch again changes nothing.
+    """
+    spark = new.sparkSession
+    log.append(new.select(*STATE_COLUMNS), out_dir)
+    if len(log.live_segments(spark, out_dir)) > COMPACT_AFTER:
+        log.compact(spark, out_dir, newest_state)
 
 
 def read_latest_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The state as last written by :func:`merge_into`."""
-    state = read_stored(spark, out_dir)
+    """The state after the last batch that :func:`merge_into` added."""
+    state = log.read(spark, out_dir, newest_state)
     if state is None:
         raise FileNotFoundError(f"no state under {out_dir}")
     return state.select(*STATE_COLUMNS)

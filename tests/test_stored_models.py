@@ -7,7 +7,7 @@ from chalkline.plans import attendance, edorg, outcomes, students
 from chalkline.plans.context import Deployment
 from chalkline.plans.staging import gate_domains
 from chalkline.rules import RuleParams
-from chalkline.sinks.warehouse import materialize, read_stored, write_with_audit
+from chalkline.sinks.warehouse import materialize, read_stored, superseded_versions, write_with_audit
 from chalkline.sources.crosswalk import DuplicateRuleKey, rule_rows_from_text
 
 
@@ -54,7 +54,9 @@ def test_only_changed_tenant_years_are_written(spark, scratch):
     # a/2024 has no rows any more; 007 was not to be rebuilt.
     assert sorted(map(tuple, read_stored(spark, scratch).select("tenant_code", "api_year", "x", "stored_version").collect())) == [
         ("007", 2023, 3, first), ("a", 2023, 9, second)]
+    assert superseded_versions(spark, scratch) == []
     materialize(model([("b", 2025, 5)]), scratch, full_refresh=True)
+    assert superseded_versions(spark, scratch) == [first]  # the second still says that a/2024 is empty
     assert [r.x for r in read_stored(spark, scratch).collect()] == [5]
 
 

@@ -3,7 +3,10 @@ import os
 from pyspark.sql import functions as F
 
 from chalkline.operators.current import current_records
+from chalkline.sinks import log
 from chalkline.sinks.landing import land_json, read_landed
+from chalkline.sinks.raw import append_files
+from chalkline.streaming import state
 from chalkline.streaming.landing import start_raw_stream
 from chalkline.streaming.state import (
     current_from_state, merge_state, pull_state, read_latest_state, start_current_state,
@@ -47,13 +50,13 @@ def expected(spark, recs, dels):
 
 def test_merge_in_batches_equals_full_rebuild_and_is_idempotent(spark):
     recs, dels = batches(spark)
-    state = pull_state(recs[0], dels[0])
+    merged = pull_state(recs[0], dels[0])
     for r, d in zip(recs[1:], dels[1:]):
-        state = merge_state(state, r, d)
-    again = merge_state(state, recs[2], dels[2])
+        merged = merge_state(merged, r, d)
+    again = merge_state(merged, recs[2], dels[2])
     cols = ["tenant_code", "api_year", "name", "record_id", "pull_timestamp", "v"]
     want = expected(spark, recs, dels)
-    assert rows_of(current_from_state(state), cols) == want
+    assert rows_of(current_from_state(merged), cols) == want
     assert rows_of(current_from_state(again), cols) == want
     assert [r[3] for r in want] == ["A", "B"]
 
@@ -73,6 +76,32 @@ def test_stream_with_restarts_equals_batch(spark, scratch):
     assert got == expected(spark, recs, dels)
 
 
+def test_log_writes_each_batch_once_and_folds(spark, scratch, monkeypatch):
+    monkeypatch.setattr(state, "COMPACT_AFTER", 2)
+    recs, dels = batches(spark)
+    cols = ["tenant_code", "api_year", "name", "record_id", "pull_timestamp", "v"]
+    sizes = []
+    for r, d in [*zip(recs, dels), (recs[0], dels[0])]:  # the first batch comes again at the end
+        state.merge_into(scratch, pull_state(r, d))
+        sizes.append(len(log.live_segments(spark, scratch)))
+    assert sizes == [1, 2, 1, 2]
+    assert rows_of(current_from_state(read_latest_state(spark, scratch)), cols) == expected(spark, recs, dels)
+    newest = log.live_segments(spark, scratch)[-1]
+    assert spark.read.parquet(f"{scratch}/segments/{newest}").count() == 2  # the batch's own keys
+
+
+def test_files_are_compared_with_themselves_only(spark, scratch):
+    def load(*rows):
+        append_files(envelope(spark, [env_row(NAME, doc(f, n), file=f, row=n) for f, n in rows]), f"{scratch}/raw", f"{scratch}/files", ["tenant_code", "api_year"])
+        return rows_of(spark.read.parquet(f"{scratch}/raw"), ["filename", "file_row_number"])
+
+    assert load(("a", 1), ("a", 2)) == [("a", 1), ("a", 2)]
+    assert load(("a", 1), ("a", 3), ("b", 1)) == [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
+    # A batch that stopped after the manifest was written, and comes again.
+    spark.createDataFrame([("c",)], "filename string").write.mode("append").parquet(f"{scratch}/files")
+    assert ("c", 1) in load(("c", 1)) and load(("c", 1)).count(("c", 1)) == 1
+
+
 def test_raw_stream_loads_each_row_once(spark, scratch):
     recs, _ = batches(spark)
     src, target, ck = f"{scratch}/landed", f"{scratch}/raw", f"{scratch}/ck"
