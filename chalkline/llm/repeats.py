@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.llm.common import documents, store
+from chalkline.llm.common import documents
 from chalkline.llm.grams import Words, portions
 
 WINDOW = 13
@@ -55,7 +55,7 @@ def _ask(buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
     """Marks of all runs of 7 words by bucket, with the documents that ask whether others have them.
 
     The lowest bit of a mark tells a block of the index. Runs that occur twice in a portion are hits
-    already (no bucket, but a doc_id); a bucket gets their mark once, with no document behind it.
+    already: these rows have a doc_id, and a bucket gets their mark once, with no document behind it.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in portions(batches):
@@ -68,7 +68,8 @@ def _ask(buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
             many = np.diff(np.append(first, len(runs))) > 1
             known = np.zeros(len(runs), bool)
             known[order] = np.repeat(many, np.diff(np.append(first, len(runs))))
-            yield _by_document(ids[known], _mark(runs[known])).assign(bucket=None, docs=None, counts=None, silent=None)
+            hits = _by_document(ids[known], _mark(runs[known]))
+            yield hits.assign(bucket=(hits.doc_id % buckets).astype(np.int32), docs=None, counts=None, silent=None)
             marks = (_mark(runs) << np.uint32(1)) | block.astype(np.uint32)
             bucket = ((runs >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
             told = order[first[many]]
@@ -87,7 +88,9 @@ def _ask(buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
 
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """Marks of a bucket that occur twice, once of these as a block of the index, for the documents that asked."""
+    """Marks of a bucket that occur twice, once of these as a block of the index, for the documents that asked.
+    Rows that are hits already stay as they are."""
+    hits, rows = rows.loc[rows.doc_id.notna(), ["doc_id", "marks"]], rows[rows.doc_id.isna()]
     docs, counts, silent, marks = (np.frombuffer(b"".join(rows[c]), t) for c, t in (
         ("docs", np.int64), ("counts", np.int32), ("silent", np.uint32), ("marks", np.uint32)))
     everything = np.sort(np.concatenate([marks, silent]))
@@ -97,7 +100,7 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     shared = mark[first][(last > first) & (everything[last] & 1 == 1)]
     own = marks >> np.uint32(1)
     hit = np.isin(own, shared)
-    return _by_document(np.repeat(docs, counts)[hit], own[hit])
+    return pd.concat([hits, _by_document(np.repeat(docs, counts)[hit], own[hit])])
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -140,19 +143,16 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_sha256", "kept"]).astype({"doc_id": part.doc_id.dtype})
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
+def repeated_windows(texts: DataFrame) -> DataFrame:
     """doc_id and the hashes of its 13-word windows that also start in a document with a smaller doc_id."""
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 1 + size // (CHARACTERS_PER_WORD * BUCKET_RUNS)
-    asked = store(texts.mapInPandas(_ask(buckets), "bucket int, doc_id long, docs binary, counts binary, silent binary, marks binary"), "anchors")
-    answers = asked.where("bucket IS NOT NULL").groupBy("bucket").applyInPandas(_answer, HITS)
-    known = asked.where("bucket IS NULL").select("doc_id", "marks")
-    hits = answers.unionByName(known).groupBy("doc_id").agg(F.collect_list("marks").alias("hits"))
-    windows = store(texts.join(hits, "doc_id").mapInPandas(_windows, "window long, doc_id long, repeats boolean"), "windows")
-    first = F.min("doc_id").over(Window.partitionBy("window"))
-    later = windows.where("NOT repeats").withColumn("first", first).where("doc_id > first")
-    found = windows.where("repeats").select("doc_id", "window").unionByName(later.select("doc_id", "window"))
+    asked = texts.mapInPandas(_ask(buckets), "bucket int, doc_id long, docs binary, counts binary, silent binary, marks binary")
+    hits = asked.groupBy("bucket").applyInPandas(_answer, HITS).groupBy("doc_id").agg(F.collect_list("marks").alias("hits"))
+    windows = texts.join(hits, "doc_id").mapInPandas(_windows, "window long, doc_id long, repeats boolean")
+    # Windows known to repeat stay out of the group of their hash, which so has a row per portion at most.
+    group = Window.partitionBy("window", F.when(F.col("repeats"), F.col("doc_id")))
+    found = windows.withColumn("first", F.min("doc_id").over(group)).where("repeats OR doc_id > first")
     return found.groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
 
 
@@ -164,9 +164,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     smaller ids only. A row without doc_id keeps its words, and no other row loses any by it. An empty
     table gives an empty one; other columns are ignored. Windows are compared by 64-bit hashes.
     """
-    found = store(repeated_windows(docs), "repeated-windows")
-    return docs.select("doc_id", "text").join(found, "doc_id", "left").mapInPandas(
-        _cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string")
+    # Both joins read the same texts, so that Spark shuffles them once.
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    rows = texts.join(repeated_windows(texts), "doc_id", "left").unionByName(
+        docs.where("doc_id IS NULL").select("doc_id", "text"), allowMissingColumns=True)
+    return rows.mapInPandas(_cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
