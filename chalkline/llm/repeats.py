@@ -29,7 +29,8 @@ BLOCK = (WINDOW + 1) // 2
 BUCKET_RUNS = 4_000_000
 CHARACTERS_PER_WORD = 5
 
-HITS = "doc_id long, marks binary"
+# Marks of many documents; a portion is named by its first doc_id.
+PACKED = "portion long, docs binary, counts binary, marks binary"
 
 
 def _encoded(texts: pd.Series) -> Iterator[bytes]:
@@ -45,17 +46,23 @@ def _starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
 
 
-def _by_document(ids: np.ndarray, marks: np.ndarray) -> pd.DataFrame:
-    """Marks packed for each document. ``ids`` has equal ones in a row."""
+def _by_document(ids: np.ndarray, marks: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Documents, marks per document, and marks, packed. ``ids`` has equal ones in a row."""
     at = _starts(ids)
-    return pd.DataFrame({"doc_id": ids[at], "marks": [m.tobytes() for m in np.split(marks, at[1:])][:len(at)]})
+    return ids[at].tobytes(), np.diff(np.append(at, len(ids))).astype(np.int32).tobytes(), marks.tobytes()
+
+
+def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Document and mark of every entry."""
+    docs, counts, marks = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("docs", np.int64), ("counts", np.int32), ("marks", np.uint32)))
+    return np.repeat(docs, counts), marks
 
 
 def _ask(buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Marks of all runs of 7 words by bucket, with the documents that ask whether others have them.
 
     The lowest bit of a mark tells a block of the index. Runs that occur twice in a portion are hits
-    already: these rows have a doc_id, and a bucket gets their mark once, with no document behind it.
+    already: a row without marks of other kinds has them, and a bucket gets their mark once, with no document behind it.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in portions(batches):
@@ -68,8 +75,8 @@ def _ask(buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
             many = np.diff(np.append(first, len(runs))) > 1
             known = np.zeros(len(runs), bool)
             known[order] = np.repeat(many, np.diff(np.append(first, len(runs))))
-            hits = _by_document(ids[known], _mark(runs[known]))
-            yield hits.assign(bucket=(hits.doc_id % buckets).astype(np.int32), docs=None, counts=None, silent=None)
+            portion = part.doc_id[0]
+            rows = [(portion % buckets, portion, *_by_document(ids[known], _mark(runs[known])), None)]
             marks = (_mark(runs) << np.uint32(1)) | block.astype(np.uint32)
             bucket = ((runs >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
             told = order[first[many]]
@@ -77,30 +84,40 @@ def _ask(buckets: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFra
                 marks[told] |= np.maximum.reduceat(block[order], first)[many]
             asking = np.flatnonzero(~known)
             asking, told = (x[np.argsort(bucket[x], kind="stable")] for x in (asking, told))
-            rows = []
             for b in np.unique(bucket):
                 own, others = (x[slice(*np.searchsorted(bucket[x], [b, b + 1]))] for x in (asking, told))
-                at = _starts(ids[own])
-                rows.append((b, ids[own][at].tobytes(), np.diff(np.append(at, len(own))).astype(np.int32).tobytes(),
-                             marks[others].tobytes(), marks[own].tobytes()))
-            yield pd.DataFrame(rows, columns=["bucket", "docs", "counts", "silent", "marks"]).assign(doc_id=None)
+                rows.append((b, portion, *_by_document(ids[own], marks[own]), marks[others].tobytes()))
+            yield pd.DataFrame(rows, columns=["bucket", "portion", "docs", "counts", "marks", "silent"])
     return run
 
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """Marks of a bucket that occur twice, once of these as a block of the index, for the documents that asked.
+    """Marks of a bucket that occur twice, once of these as a block of the index, for the portions that asked.
     Rows that are hits already stay as they are."""
-    hits, rows = rows.loc[rows.doc_id.notna(), ["doc_id", "marks"]], rows[rows.doc_id.isna()]
-    docs, counts, silent, marks = (np.frombuffer(b"".join(rows[c]), t) for c, t in (
-        ("docs", np.int64), ("counts", np.int32), ("silent", np.uint32), ("marks", np.uint32)))
-    everything = np.sort(np.concatenate([marks, silent]))
+    asked = rows[rows.silent.notna()]
+    _, marks = _unpacked(asked)
+    everything = np.sort(np.concatenate([marks, np.frombuffer(b"".join(asked.silent), np.uint32)]))
     mark = everything >> np.uint32(1)
     first = _starts(mark)
     last = np.append(first[1:], len(mark)) - 1
     shared = mark[first][(last > first) & (everything[last] & 1 == 1)]
-    own = marks >> np.uint32(1)
-    hit = np.isin(own, shared)
-    return pd.concat([hits, _by_document(np.repeat(docs, counts)[hit], own[hit])])
+    hit, at, found = np.isin(marks >> np.uint32(1), shared), 0, []
+    for k in range(len(asked)):
+        ids, own = _unpacked(asked.iloc[k:k + 1])
+        good = hit[at:at + len(own)]
+        found.append((asked.portion.iat[k], *_by_document(ids[good], own[good] >> np.uint32(1))))
+        at += len(own)
+    columns = ["portion", "docs", "counts", "marks"]
+    return pd.concat([rows.loc[rows.silent.isna(), columns], pd.DataFrame(found, columns=columns)])
+
+
+def _collect(rows: pd.DataFrame) -> pd.DataFrame:
+    """All hits of each document of a portion."""
+    ids, marks = _unpacked(rows)
+    order = np.argsort(ids, kind="stable")
+    ids, marks = ids[order], marks[order]
+    at = _starts(ids)
+    return pd.DataFrame({"doc_id": ids[at], "marks": [m.tobytes() for m in np.split(marks, at[1:])][:len(at)]})
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,8 +164,9 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     """doc_id and the hashes of its 13-word windows that also start in a document with a smaller doc_id."""
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 1 + size // (CHARACTERS_PER_WORD * BUCKET_RUNS)
-    asked = texts.mapInPandas(_ask(buckets), "bucket int, doc_id long, docs binary, counts binary, silent binary, marks binary")
-    hits = asked.groupBy("bucket").applyInPandas(_answer, HITS).groupBy("doc_id").agg(F.collect_list("marks").alias("hits"))
+    asked = texts.mapInPandas(_ask(buckets), f"bucket int, {PACKED}, silent binary")
+    answers = asked.groupBy("bucket").applyInPandas(_answer, PACKED).groupBy("portion").applyInPandas(_collect, "doc_id long, marks binary")
+    hits = answers.groupBy("doc_id").agg(F.collect_list("marks").alias("hits"))
     windows = texts.join(hits, "doc_id").mapInPandas(_windows, "window long, doc_id long, repeats boolean")
     # Windows known to repeat stay out of the group of their hash, which so has a row per portion at most.
     group = Window.partitionBy("window", F.when(F.col("repeats"), F.col("doc_id")))

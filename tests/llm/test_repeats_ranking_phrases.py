@@ -63,7 +63,7 @@ def test_anchors_hold_across_tasks_and_buckets():
     texts = {i: " ".join(f"d{i}_{k}" for k in range(i)) + " " + passage for i in range(14)}
     asked = pd.concat(part for i, t in texts.items() for part in repeats._ask(3)(iter([pd.DataFrame({"doc_id": [i], "text": [t]})])))
     answers = pd.concat(repeats._answer(own) for _, own in asked.groupby("bucket"))
-    assert set(answers.doc_id) == set(texts)
+    assert set(repeats._collect(answers).doc_id) == set(texts)
 
 
 def test_runs_have_equal_hashes_only_if_their_words_are_equal():
