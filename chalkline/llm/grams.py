@@ -37,10 +37,19 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+_powers_of: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out)
+    """The first ``n`` powers. Those for a usual portion are computed once."""
+    known = _powers_of.get(base)
+    if known is None or len(known) < n:
+        known = np.full(max(n, 2 * PORTION), base, np.uint64)
+        known[:1] = 1
+        np.cumprod(known, out=known)
+        if n <= 4 * PORTION:
+            _powers_of[base] = known
+    return known[:n]
 
 
 class Words:

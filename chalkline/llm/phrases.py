@@ -1,6 +1,6 @@
 """Collocations per language, found by best-first branch-and-bound growth.
 
-Phrases grow word by word, and only frequent ones grow on. No phrase scores higher than
+Phrases grow from pairs of words, and only frequent ones grow on. No phrase scores higher than
 1000 * n / f, where f counts its first word or its last: these bounds follow from counts that
 are known before a phrase is grown. So words with the highest bounds are grown first. The last score that their best phrases
 need to be returned is the least that others must reach; words whose bound lies below it are never grown.
@@ -105,18 +105,21 @@ class Filter:
         return (self.table.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
-def _grow(n: int, frequent: Filter, grown: Filter, shorter: Filter) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Count phrases of ``n`` words that begin or end with a word to grow, if what they extend is frequent."""
+def _grow(lengths: range, frequent: Filter, grown: Filter, pairs: Filter | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Count phrases that begin or end with a word to grow, if their words are frequent, and their pairs as far as counted."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, words in _by_language(batches):
-            good = words.within(n)
-            known, to_grow, extends = (f.passes(lang, words) for f in (frequent, grown, shorter))
-            ends = [(to_grow[k:len(good) + k], extends[min(k, 1):len(good) + min(k, 1)]) for k in (0, n - 1)]
-            good &= known[:len(good)] & known[n - 1:] & (ends[0][0] | ends[1][0])
-            for open_end, is_frequent in ends:
-                good &= ~open_end | is_frequent
-            phrase, a = words.counted(np.flatnonzero(good), n)
-            yield _rows(lang, phrase, a)
+            known, to_grow = (f.passes(lang, words) for f in (frequent, grown))
+            rare = ~(known[:-1] & known[1:])
+            if pairs is not None:
+                rare |= (to_grow[:-1] | to_grow[1:]) & ~pairs.passes(lang, words)
+            rare = np.append(0, np.cumsum(rare))
+            for n in lengths:
+                good = words.within(n)
+                last = len(good)
+                good &= (to_grow[:last] | to_grow[n - 1:]) & (rare[n - 1:last + n - 1] == rare[:last])
+                phrase, a = words.counted(np.flatnonzero(good), n)
+                yield _rows(lang, phrase, a)
     return run
 
 
@@ -133,12 +136,8 @@ def score(a: str, n: str, l: str, r: str) -> Column:
 def _grown_phrases(texts: DataFrame, frequent: DataFrame, grown: DataFrame, longest: int, least: int) -> DataFrame:
     """Frequent phrases of 2 to ``longest`` words that begin or end with a word in ``grown``."""
     words, ends = Filter(frequent, 1), Filter(grown, 1)
-    level, found = words, None
-    for n in range(2, longest + 1):
-        counted = _total(texts.mapInPandas(_grow(n, words, ends, level), COUNTS), least)
-        found = counted if found is None else found.unionByName(counted)
-        level = Filter(counted, n)
-    return found
+    pairs = _total(texts.mapInPandas(_grow(range(2, 3), words, ends, None), COUNTS), least)
+    return pairs.unionByName(_total(texts.mapInPandas(_grow(range(3, longest + 1), words, ends, Filter(pairs, 2)), COUNTS), least))
 
 
 def _survivors(phrases: DataFrame, frequent: DataFrame, grown: DataFrame, longest: int) -> DataFrame:
