@@ -68,10 +68,12 @@ def test_contacts_later_pull_wins_ties_go_to_contacts(spark):
     from datetime import datetime
 
     c = spark.createDataFrame([
-        ("t1", 2024, "C1", "parents", datetime(2024, 1, 1), "old"),
-        ("t1", 2024, "C1", "contacts", datetime(2024, 2, 1), "new"),
-        ("t1", 2024, "C2", "parents", datetime(2024, 3, 1), "p"),
-        ("t1", 2024, "C2", "contacts", datetime(2024, 3, 1), "c"),
-    ], "tenant_code string, api_year int, contact_unique_id string, name string, pull_timestamp timestamp, first_name string")
+        ("t1", 2024, "C1", "parents", datetime(2024, 1, 1), "old", "r9"),
+        ("t1", 2024, "C1", "contacts", datetime(2024, 2, 1), "new", "r1"),
+        ("t1", 2024, "C2", "parents", datetime(2024, 3, 1), "p", "r9"),
+        ("t1", 2024, "C2", "contacts", datetime(2024, 3, 1), "c", "r1"),
+        ("t1", 2024, "C3", "contacts", datetime(2024, 3, 1), "second", "r2"),  # both pulled at once: the greater record id
+        ("t1", 2024, "C3", "contacts", datetime(2024, 3, 1), "first", "r1"),
+    ], "tenant_code string, api_year int, contact_unique_id string, name string, pull_timestamp timestamp, first_name string, record_id string")
     got = rows_of(S.pick_contacts(c), ["contact_unique_id", "name", "first_name"])
-    assert got == [("C1", "contacts", "new"), ("C2", "contacts", "c")]
+    assert got == [("C1", "contacts", "new"), ("C2", "contacts", "c"), ("C3", "contacts", "second")]
