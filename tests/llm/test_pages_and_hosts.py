@@ -125,3 +125,35 @@ def test_audit_finds_exactly_the_changed_records(spark):
     assert fixity.audit(left, left).count() == 0
     missing = fixity.audit(left, left.where("position <> 2999")).collect()
     assert [r.state for r in missing] == ["left only"]
+
+
+def test_audit_aligns_records_after_one_of_another_length(spark):
+    texts = [f"record {i} " * 40 for i in range(2000)]
+    # Deliberately corrupted for the test: one record longer, one missing, one added, one changed, two swapped.
+    copy = dict(enumerate(texts))
+    copy[5] += "!"
+    copy[900] = copy[900].upper()
+    copy[1200], copy[1201] = copy[1201], copy[1200]
+    del copy[700]
+    copy[1500.5] = "new"
+
+    def replica(records):
+        return spark.createDataFrame([("f", float(p), t) for p, t in records.items()], "file string, position double, content string")
+
+    def offset(i):
+        return sum(map(len, texts[:i]))
+
+    found = {(r.offset, r.length, r.state, r.right_length) for r in fixity.audit(replica(dict(enumerate(texts))), replica(copy)).collect() if r.state != "right only"}
+    assert {f for f in found if f[2] != "moved"} == {
+        (offset(5), len(texts[5]), "changed", len(texts[5]) + 1), (offset(700), len(texts[700]), "left only", None),
+        (offset(900), len(texts[900]), "changed", len(texts[900]))}
+    assert {f[0] for f in found if f[2] == "moved"} == {offset(1200), offset(1201), offset(1202)}
+    new = fixity.audit(replica(dict(enumerate(texts))), replica(copy)).where("state = 'right only'").collect()
+    assert [(r.length, r.left_digest, r.right_length) for r in new] == [(3, None, 3)]
+
+
+def test_audit_of_equal_records_and_records_without_bytes(spark):
+    left = spark.createDataFrame([(None, i, t) for i, t in enumerate(["a", "x", "x", "x", None, "", "b"])], "file string, position long, content string")
+    right = left.withColumn("content", F.when(F.col("position") == 2, "y").otherwise(F.col("content")))
+    assert [(r.file, r.offset, r.state) for r in fixity.audit(left, right).collect()] == [("", 2, "changed")]
+    assert fixity.audit(left.where("false"), left.where("false")).count() == 0
