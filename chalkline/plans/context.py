@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chalkline import rules as R
 from chalkline.operators.current import FieldSpec, current_records, drop_deleted, latest_versions, staged_fields, tombstones
 from chalkline.sources.crosswalk import rule_rows_from_text, rule_table_from_text, seed_texts
-from chalkline.sources.tables import read_table
+from chalkline.sources.tables import ENVELOPE_TABLES, read_table
 
 # Rule tables a deployment may replace, by file name, with their defaults.
 DEFAULT_RULE_TEXT = {
@@ -68,6 +68,14 @@ class Deployment:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
+    def as_of(self, time: str) -> Deployment:
+        """The same deployment with only the rows, tombstones included, that were pulled before a time."""
+        past = Deployment(self.spark, self.root, self.params)
+        past._tables = dict(self._tables)
+        for name in ENVELOPE_TABLES:
+            past._tables[name] = self.table(name).where(F.col("pull_timestamp") < F.lit(time).cast("timestamp_ntz"))
+        return past
+
     def envelope(self, name: str, names: Iterable[str] | None = None) -> DataFrame:
         df = self.table(name)
         return df if names is None else df.where(F.col("name").isin(list(names)))
