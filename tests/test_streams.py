@@ -138,3 +138,21 @@ def test_landing_round_trip(spark, scratch):
     per_file = back.groupBy("filename").agg(F.max("file_row_number").alias("m"), F.count("*").alias("n"))
     assert all(r.m == r.n and r.n <= 3 for r in per_file.collect())
     assert all("tenant_code=" in r.filename and "api_year=" in r.filename for r in back.collect())
+
+
+def test_landed_files_are_read_in_blocks(spark, scratch):
+    texts = ["\ufeff{\"id\": \"first\"}", "", *[f'{{"id": "{i}", "note": "{"é" * (i % 50)}"}}' for i in range(3000)], "carriage\rreturn", ""]
+    land_json(envelope(spark, [env_row("grades", t, row=i) for i, t in enumerate(texts)]).coalesce(1), f"{scratch}/landing")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20000")
+    try:
+        back = read_landed(spark, f"{scratch}/landing")
+        blocks = spark.read.text(f"{scratch}/landing").rdd.getNumPartitions()
+        got = [r.v for r in back.orderBy("file_row_number").collect()]
+        numbers = [r.file_row_number for r in back.orderBy("file_row_number").collect()]
+    finally:
+        spark.conf.set(size, before)
+    assert blocks > 4 and got == texts and numbers == list(range(1, len(texts) + 1))
+    # No row ever holds more than one line.
+    assert "Generate" not in back._jdf.queryExecution().executedPlan().toString()
