@@ -43,10 +43,11 @@ def definitions(current: DataFrame, shapes: DataFrame) -> DataFrame:
     """Every combination of values under which a record can be referred to.
 
     ``shapes`` has one row per kind of record with the lists of field names that references to it
-    use. They come from the API's layout, so there are few. A field may stand at the
+    use. They come from the API's layout, so there are few, and every task gets them all: records
+    dealt out by name would put each kind whole into one task. A field may stand at the
     top of the document or in one of its references, with different values; each counts.
     """
-    known = current.join(shapes, current["name"] == shapes["defined_by"]).select(
+    known = current.join(F.broadcast(shapes), current["name"] == shapes["defined_by"]).select(
         *TY, "defined_by", "shapes", F.map_entries(_fields(parse_document("v"))).alias("top"), parse_document("v").alias("doc"))
     inner = F.flatten(F.transform(
         F.filter("top", lambda e: e["key"].endswith("Reference") & _fields(e["value"]).isNotNull()), lambda e: _plain_fields(e["value"])))
@@ -67,7 +68,5 @@ def unresolved(found: DataFrame, current: DataFrame) -> DataFrame:
     usable = (F.size("fields") > 0) & ~F.exists("values", lambda x: x.isNull())
     shapes = found.where(usable).groupBy("defined_by").agg(F.collect_set("fields").alias("shapes"))
     defined = definitions(current, shapes)
-    # A null or missing value never equals anything, also not inside a list.
-    key = F.when(usable, F.col("values"))
-    return found.withColumn("key", key).join(
-        defined.withColumnRenamed("values", "key"), [*TY, "defined_by", "fields", "key"], "left_anti").drop("key")
+    # Definitions have neither nulls nor empty lists, so references with these find none.
+    return found.join(defined, [*TY, "defined_by", "fields", "values"], "left_anti").select(found.columns)
