@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from chalkline.functions import code_of, descriptor_namespace, json_object, snake_case, split_descriptor, surrogate_key
+from chalkline.functions.documents import parse_document
 from chalkline.functions.naming import snake_case_text
 
 
@@ -40,3 +41,10 @@ def test_surrogate_key_laws(spark):
     assert len(set(keys[1:])) == len(rows) - 1
     again = [r[0] for r in df.repartition(3).select(surrogate_key("x", "y")).collect()]
     assert sorted(again) == sorted(keys)
+
+
+def test_documents_are_parsed_once(spark):
+    text = F.concat(F.lit('{"id": '), "id", F.lit("}"))
+    rows = spark.range(1).select(text.alias("v")).select(parse_document("v").alias("doc"))
+    code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+    assert code.count("variant.VariantExpressionEvalUtils.parseJson(") == 1
