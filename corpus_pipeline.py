@@ -35,10 +35,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of equal texts: the one with the largest doc_id. All empty texts are one group."""
+    """One document of each group of equal texts: the one with the largest doc_id. All empty texts are one group.
+
+    Copies are usually the lesser part, so they are what is joined: while few, they go to every task and texts stay in place.
+    """
     rows = _keyed(docs)
-    kept = store(naming.find_copies(rows.select("doc_id", "text")).where("kept").select("doc_id"), "kept")
-    return rows.join(kept, "doc_id", "left_semi").select("row.*")
+    others = store(naming.find_copies(rows.select("doc_id", "text")).where("NOT kept").select("doc_id"), "copies")
+    return rows.join(others, "doc_id", "left_anti").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -64,3 +64,17 @@ def test_every_row_is_encoded(spark, docs):
     found = cp.encode(spark, docs, "").collect()
     assert len(found) == len(ROWS) and sum(r.n_tokens == 0 for r in found) == 2
     assert cp.encode(spark, docs.where("false"), "").count() == 0
+
+
+def test_few_copies_are_dropped_without_moving_texts(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', greatest(id, 1)) AS text", "'a' AS source")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "4000")
+    try:
+        found = cp.drop_copies(spark, docs, "")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 2999
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
