@@ -12,14 +12,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import models
 
-from chalkline.llm.common import documents
+from chalkline.llm.common import documents, hold, slices
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # How a text is cut before merging; the pattern belongs to the vocabulary.
@@ -106,14 +105,9 @@ class ByteBpe:
         return [(int(starts[a] - inside[a]), int(starts[b])) for a, b in zip(begins, ends, strict=True)]
 
 
-_loaded: dict[str, ByteBpe] = {}
-
-
 def _shared(name: str) -> ByteBpe:
     """The encoder of this worker process, built from the file that Spark sent along."""
-    if name not in _loaded:
-        _loaded[name] = ByteBpe.from_file(SparkFiles.get(name))
-    return _loaded[name]
+    return hold(name, lambda: ByteBpe.from_file(SparkFiles.get(name)))
 
 
 def encode(docs: DataFrame, rank_file: str, *, text: str = "text", offsets: bool = False) -> DataFrame:
@@ -134,9 +128,7 @@ def encode(docs: DataFrame, rank_file: str, *, text: str = "text", offsets: bool
         bpe = _shared(name)
         pair = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text))
-            for at, size in _slices(texts):
-                part = batch.slice(at, size)
+            for part in slices(batch, [text]):
                 ids = [bpe.encode(t or "") for t in part.column(batch.schema.get_field_index(text)).to_pylist()]
                 columns = [pa.array(ids, pa.binary()), pa.array([bpe.decode(i) for i in ids], pa.binary())]
                 if offsets:
@@ -148,18 +140,6 @@ def encode(docs: DataFrame, rank_file: str, *, text: str = "text", offsets: bool
     return done.select(*[c for c in rest.columns if c not in added], *[F.col(f"__{c}").alias(c) for c in added])
 
 
-def _slices(texts: pa.Array, most: int = 8 << 20) -> Iterator[tuple[int, int]]:
-    """Cut a batch into runs of rows with a few MB of text each."""
-    at, held = 0, 0
-    for i, n in enumerate(pc.binary_length(texts).fill_null(0).to_pylist()):
-        if held and held + n > most:
-            yield at, i - at
-            at, held = i, 0
-        held += n
-    if at < len(texts):
-        yield at, len(texts) - at
-
-
 def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """Per document: token count and digests of its ids and of the bytes decoded from them."""
     coded = encode(docs.select("doc_id", "text"), rank_file)

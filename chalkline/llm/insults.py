@@ -9,7 +9,6 @@ A document is scored by its most toxic word and by how many and what share of it
 
 from __future__ import annotations
 
-import hashlib
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -20,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.llm.common import documents, store
+from chalkline.llm.common import documents, freeing, store
 
 # Letters of a word that a triple may span, and its discount per letter spanned.
 SPAN, DECAY = 6, 0.7
@@ -109,23 +108,12 @@ def spectrum(codes: np.ndarray) -> np.ndarray:
     return out * _scale(codes)[:, None].astype(np.float32)
 
 
-_decided: dict[str, dict[str, float]] = {}
-
-
 class InsultMachine:
     """One weight per letter triple, and the line from the measures of a document to its score."""
 
     def __init__(self, weights: np.ndarray, offset: float):
         self.weights, self.offset = weights, offset
         self.line, self.shift = np.zeros(1 + 2 * len(LEVELS)), -5.0
-        self.name = hashlib.sha256(weights.tobytes()).hexdigest()
-
-    def _kept(self) -> dict[str, float]:
-        """Values of words seen by this process, in whatever task; only those of the latest machine."""
-        if self.name not in _decided or len(_decided[self.name]) > KEPT_WORDS:
-            _decided.clear()
-            _decided[self.name] = {}
-        return _decided[self.name]
 
     def decide(self, new: list[str]) -> np.ndarray:
         """Decision value of each word, of its highest piece."""
@@ -137,16 +125,19 @@ class InsultMachine:
         np.maximum.at(out, of, value * _scale(codes) + self.offset)
         return out
 
-    def measure(self, texts: list[str]) -> np.ndarray:
+    def measure(self, texts: list[str], kept: dict[str, float] | None = None) -> np.ndarray:
         """A row per text: the highest decision value of its words, then the logarithms of number and percentage of words from each level on.
 
-        Repeated words count each time. Every text has an empty word besides its own.
+        Repeated words count each time. Every text has an empty word besides its own. ``kept`` holds the values of
+        words seen before, up to KEPT_WORDS.
         """
-        kept = self._kept()
+        kept = {} if kept is None else kept
+        if len(kept) > KEPT_WORDS:
+            kept.clear()
         found = [["", *words(t)] for t in texts]
         if new := list(set().union(*found).difference(kept)):
-            for at in range(0, len(new), 20_000):
-                part = new[at:at + 20_000]
+            for at in range(0, len(new), 2000):
+                part = new[at:at + 2000]
                 kept.update(zip(part, self.decide(part).tolist(), strict=True))
         out = np.empty((len(texts), len(self.line)))
         for k, f in enumerate(found):
@@ -199,8 +190,8 @@ def _words_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(found, columns=["toxic", "word"])
 
 
-def _measures_of(machine: InsultMachine, texts: pd.Series) -> np.ndarray:
-    parts = [machine.measure(texts.iloc[at:at + TEXTS].tolist()) for at in range(0, len(texts), TEXTS)]
+def _measures_of(machine: InsultMachine, texts: pd.Series, kept: dict[str, float]) -> np.ndarray:
+    parts = [machine.measure(texts.iloc[at:at + TEXTS].tolist(), kept) for at in range(0, len(texts), TEXTS)]
     return np.concatenate(parts) if parts else np.empty((0, len(machine.line)))
 
 
@@ -262,8 +253,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> InsultMachine:
         against = pd.concat([against, hardest]).drop_duplicates("word")
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept: dict[str, float] = {}
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch.toxic, "measures": list(_measures_of(machine, batch.text))})
+            yield pd.DataFrame({"toxic": batch.toxic, "measures": list(_measures_of(machine, batch.text, kept))})
 
     seen = sample.mapInPandas(measured, "toxic int, measures array<double>").toPandas()
     measures, toxic = np.stack(seen.measures), seen.toxic.to_numpy() == 1
@@ -290,8 +282,10 @@ def toxicity(docs: DataFrame, machine: InsultMachine) -> DataFrame:
     """
 
     @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        return pd.Series(machine.score(_measures_of(machine, text.fillna(""))))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        kept: dict[str, float] = {}
+        for text in freeing(batches):
+            yield pd.Series(machine.score(_measures_of(machine, text.fillna(""), kept)))
 
     return docs.withColumn("score", score(F.col("text")))
 

@@ -13,11 +13,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.llm.common import documents, store
+from chalkline.llm.common import documents, freeing, slices, store
 
 N_WORDS = 5
 # Documents link from a Jaccard similarity of 3/4 on: 7 times the overlap is at least 3 times the sizes' sum.
@@ -67,13 +68,16 @@ def _signature(s: np.ndarray) -> tuple[np.ndarray, bytes]:
     return keys.view(np.int64), np.packbits(bits).tobytes()
 
 
-def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for i, text in zip(batch.doc_id, batch.text, strict=True):
-            s = shingle_set(text)
-            out.append((i, len(s), xxhash.xxh3_128_digest(s.tobytes()), *_signature(s)) if len(s) else (i, 0, None, None, None))
-        yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "content", "keys", "bits"])
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = {"n_shingles": pa.int64(), "content": pa.binary(), "keys": pa.list_(pa.int64()), "bits": pa.binary()}
+    for batch in freeing(batches):
+        for part in slices(batch, ["text"]):
+            out = []
+            for text in part.column("text"):
+                s = shingle_set(text.as_py())
+                out.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), *_signature(s)) if len(s) else (0, None, None, None))
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*out, strict=True), kinds.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", *kinds])
 
 
 def largest_overlap(bits_a: np.ndarray, spare_a: np.ndarray, bits_b: np.ndarray, spare_b: np.ndarray) -> np.ndarray:
@@ -166,7 +170,7 @@ def _hubs_only(i: np.ndarray, j: np.ndarray, n: int) -> tuple[np.ndarray, np.nda
 def _compare(hubs: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None  # the last cell of a batch may go on in the next
-        for batch in _and_none(batches):
+        for batch in _and_none(freeing(batches)):
             rows = held if batch is None else batch if held is None else pd.concat([held, batch], ignore_index=True)
             if rows is None or not len(rows):
                 continue
@@ -204,23 +208,23 @@ def _candidates(members: DataFrame, signatures: DataFrame, hubs: bool) -> DataFr
     return rows.mapInPandas(_compare(hubs), "a long, b long").distinct()
 
 
-def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose sets are really similar."""
     last, there = None, None
-    for batch in batches:
-        keep = np.zeros(len(batch), bool)
-        for k, (b, text_a, text_b) in enumerate(zip(batch.b, batch.text_a, batch.text_b, strict=True)):
+    for batch in freeing(batches):
+        keep = np.zeros(batch.num_rows, bool)
+        for k, (b, text_a, text_b) in enumerate(zip(batch.column("b").to_pylist(), batch.column("text_a"), batch.column("text_b"), strict=True)):
             if b != last:
-                last, there = b, shingle_set(text_b)
-            one = shingle_set(text_a)
+                last, there = b, shingle_set(text_b.as_py())
+            one = shingle_set(text_a.as_py())
             shared = len(one) + len(there) - len(np.union1d(one, there))
             keep[k] = OVERLAP * shared >= SIZES * (len(one) + len(there))
-        yield batch.loc[keep, ["a", "b"]]
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     first, second = (texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}")) for x in ("a", "b"))
-    return store(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInPandas(_check, "a long, b long"), "links")
+    return store(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(_check, "a long, b long"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -253,7 +257,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     A null or empty text has no n-grams and no links. Rows that repeat a doc_id count as one document
     with the links of each. A row without doc_id has no component. An empty table gives an empty one.
     """
-    signed = store(docs.select("doc_id", "text").mapInPandas(
+    signed = store(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _sign, "doc_id long, n_shingles long, content binary, keys array<long>, bits binary"), "signatures")
     # Documents with the same n-grams are one from here on, under their smallest id.
     same = store(signed.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("first")), "equal-sets")

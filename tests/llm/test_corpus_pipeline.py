@@ -1,8 +1,12 @@
 """Every stage of the corpus pipeline on odd rows, made up for the tests: repeated and missing ids, nulls, and columns of any name."""
 
+import os
+import weakref
+
 import pytest
 
 import corpus_pipeline as cp
+from chalkline.llm import bpe, shingles
 
 SAME = " ".join(f"w{i}" for i in range(60))
 NEAR = SAME.replace("w59", "other")
@@ -78,3 +82,12 @@ def test_few_copies_are_dropped_without_moving_texts(spark):
     finally:
         spark.conf.set(limit, before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("step", [shingles._sign, shingles._check, shingles._compare(True)])
+def test_steps_free_what_earlier_ones_left_in_a_python_worker(monkeypatch, step):
+    monkeypatch.setattr(bpe.SparkFiles, "get", lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name))
+    left = weakref.ref(bpe._shared(bpe.RANK_FILE))
+    assert left() is bpe._shared(bpe.RANK_FILE)  # tasks of one step share it
+    list(step(iter([])))
+    assert left() is None
